@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import prepare, rankings
 from reviewlens.operators.prepare import DROP, IMPUTE
+from reviewlens.plans.preparation import CATALOGUE_PRODUCTS_SQL, PREPARED_CATALOGUE_SQL
 from reviewlens.sources import tables
 
 
@@ -117,37 +118,6 @@ def rating_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what each ranking returns, over the
 # tables registered as views under their own names. Tests compare the jobs with it.
 
-# Distinct catalogue products with the sports rank lifted out of salesRank.
-CATALOGUE_PRODUCTS_SQL = """
-products AS (
-  SELECT asin, title, description, price, brand, salesRank['Sports &amp; Outdoors'] AS sales_rank
-  FROM (SELECT *, row_number() OVER (PARTITION BY asin) AS copy_no FROM meta) WHERE copy_no = 1
-)"""
-
-# The catalogue under imputation, brand codes included.
-PREPARED_CATALOGUE_SQL = CATALOGUE_PRODUCTS_SQL + """,
-fills AS (
-  SELECT avg(price) FILTER (WHERE price IS NOT NULL AND NOT isnan(price)) AS price_fill,
-         CAST(floor(avg(sales_rank)) AS BIGINT) AS sales_rank_fill
-  FROM products
-),
-filled AS (
-  SELECT p.asin,
-         CASE WHEN title IS NULL OR title = '' THEN 'No Title' ELSE title END AS title,
-         CASE WHEN description IS NULL OR description = '' THEN 'No Description' ELSE description END AS description,
-         CASE WHEN price IS NULL OR isnan(price) THEN f.price_fill ELSE price END AS price,
-         CASE WHEN brand IS NULL OR brand = '' THEN 'No Brand' ELSE brand END AS brand,
-         coalesce(sales_rank, f.sales_rank_fill) AS sales_rank
-  FROM products p CROSS JOIN fills f
-),
-codes AS (
-  SELECT brand, row_number() OVER (ORDER BY min(asin)) AS brand_cat FROM filled GROUP BY brand
-),
-catalogue AS (
-  SELECT f.asin, f.title, f.description, f.price, f.brand, f.sales_rank, c.brand_cat
-  FROM filled f JOIN codes c USING (brand)
-)"""
-
 MOST_REVIEWED_PRODUCTS_SQL = """
 SELECT asin, count(*) AS reviews_count_product FROM reviews
 GROUP BY asin ORDER BY reviews_count_product DESC, asin LIMIT 100
