@@ -4,6 +4,10 @@ A window ordered over a whole table runs in one task. Here the table is
 range-partitioned on the order, each partition sums locally, and the partition
 totals (one row per partition, so bounded by the partition count) give every
 partition its offset.
+
+The partition number is stored with the rows by a reliable checkpoint before
+the two passes read it: recomputing it could number partitions differently
+(adaptive execution may coalesce the range partitions differently per plan).
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import shared_dir
+
 
 def with_running_total(df: DataFrame, order: list[str | Column], weight: str | Column, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
@@ -19,7 +25,8 @@ def with_running_total(df: DataFrame, order: list[str | Column], weight: str | C
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = F.col(weight) if isinstance(weight, str) else weight
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).withColumn("_w", w)
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).withColumn("_w", w).checkpoint()
     before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_total"))
