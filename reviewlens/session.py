@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,10 +56,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for one job's outputs, distinct per job and per input set.
+    """A new folder for one run of a job, grouped by job and input set.
 
-    The same job over the same inputs maps to the same folder, so a rerun
-    after a stop finds its earlier progress.
+    Each call gets its own folder, so a run never picks up outputs of an
+    earlier one. To resume a stopped run, pass that run's folder to the job
+    as its output folder again.
     """
     tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16] if inputs else "default"
-    return f"{shared_dir(spark)}/reviewlens/{job}/{tag}"
+    return f"{shared_dir(spark)}/reviewlens/{job}/{tag}/{uuid.uuid4().hex}"
