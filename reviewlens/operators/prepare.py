@@ -8,7 +8,7 @@ values as they are so that each ranking can drop the rows it cannot use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import (
@@ -21,8 +21,9 @@ from reviewlens.functions.columns import (
     missing_number,
     sports_rank,
 )
-from reviewlens.operators.joins import lookup_join
+from reviewlens.operators.joins import is_small, lookup_join
 from reviewlens.operators.ordering import with_dense_index
+from reviewlens.session import shared_dir
 
 IMPUTE = "impute"
 DROP = "drop"
@@ -40,6 +41,7 @@ PREPARED_REVIEW_COLUMNS = [
 ]
 PREPARED_CATALOGUE_COLUMNS = ["asin", "title", "description", "price", "brand", "sales_rank", "brand_cat"]
 PROFILED_COLUMNS = ["asin", "title", "description", "price", "brand", "sales_rank"]
+RAW_CATALOGUE_COLUMNS = ["asin", "title", "description", "price", "brand", "sales_rank"]
 
 
 def check_policy(missing: str) -> str:
@@ -75,6 +77,15 @@ def with_sales_rank(products: DataFrame) -> DataFrame:
     return products.withColumn("sales_rank", sports_rank("salesRank"))
 
 
+def catalogue_products(meta: DataFrame) -> DataFrame:
+    """One row per asin with the columns the analyses read and the sports rank.
+
+    The rank is lifted and unused nested columns dropped before the copies are
+    removed, so the de-duplicating shuffle carries only flat columns.
+    """
+    return with_sales_rank(meta).select(*RAW_CATALOGUE_COLUMNS).dropDuplicates(["asin"])
+
+
 def catalogue_fill_values(products: DataFrame) -> DataFrame:
     """One row: the mean price (null and NaN skipped) and the floor of the mean rank.
 
@@ -106,17 +117,27 @@ def brand_codes(products: DataFrame) -> DataFrame:
     """Number the distinct brands 1, 2, ... in the order of each brand's smallest asin.
 
     ``products`` holds one row per asin with filled brands, so brands are
-    compared exactly and the placeholder gets a code too.
+    compared exactly and the placeholder gets a code too. A brand table of
+    checked, bounded size is numbered by one window; a larger one by a
+    distributed running count.
     """
     firsts = products.groupBy("brand").agg(F.min("asin").alias("_first_asin"), F.count(F.lit(1)).alias("count"))
-    return with_dense_index(firsts, ["_first_asin"], "brand_cat").select("brand", "brand_cat", "count")
+    if is_small(firsts):
+        numbered = firsts.withColumn("brand_cat", F.row_number().over(Window.orderBy("_first_asin")).cast("bigint"))
+    else:
+        numbered = with_dense_index(firsts, ["_first_asin"], "brand_cat")
+    return numbered.select("brand", "brand_cat", "count")
 
 
 def prepare_catalogue(meta: DataFrame) -> DataFrame:
-    """The catalogue under imputation: one row per asin with rank, fills and brand code."""
-    products = with_sales_rank(distinct_products(meta)).select(
-        "asin", "title", "description", "price", "brand", "sales_rank"
-    )
+    """The catalogue under imputation: one row per asin with rank, fills and brand code.
+
+    The de-duplicated products are stored once (a reliable checkpoint in the
+    shared folder); the fill values, the brand codes and the output all read
+    that copy instead of repeating the de-duplicating shuffle.
+    """
+    shared_dir(meta.sparkSession)
+    products = catalogue_products(meta).checkpoint()
     fills = catalogue_fill_values(products).first()
     filled = fill_texts(impute(products, fills["price_fill"], fills["sales_rank_fill"]))
     codes = brand_codes(filled)
@@ -126,7 +147,7 @@ def prepare_catalogue(meta: DataFrame) -> DataFrame:
 
 def drop_policy_catalogue(meta: DataFrame) -> DataFrame:
     """The catalogue under the drop policy: one row per asin with its raw values and rank."""
-    return with_sales_rank(distinct_products(meta)).select("asin", "title", "description", "price", "brand", "sales_rank")
+    return catalogue_products(meta)
 
 
 def prepared_catalogue(meta: DataFrame, missing: str = IMPUTE) -> DataFrame:
@@ -145,7 +166,7 @@ def null_profile(df: DataFrame, columns: list[str], stage: str) -> DataFrame:
 
 def catalogue_null_profile(meta: DataFrame) -> DataFrame:
     """Nulls per catalogue column before cleaning (raw) and after (prepared)."""
-    before = with_sales_rank(distinct_products(meta))
+    before = catalogue_products(meta)
     after = prepare_catalogue(meta)
     return null_profile(before, PROFILED_COLUMNS, "before").unionByName(null_profile(after, PROFILED_COLUMNS, "after"))
 

@@ -23,7 +23,7 @@ def prepare_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "prepare_catalogue", data_dir)
     meta = tables.meta(spark, data_dir)
     catalogue = stored.write_parquet(prepare.prepare_catalogue(meta), f"{out}/catalogue")
-    before = prepare.null_profile(prepare.with_sales_rank(prepare.distinct_products(meta)), prepare.PROFILED_COLUMNS, "before")
+    before = prepare.null_profile(prepare.catalogue_products(meta), prepare.PROFILED_COLUMNS, "before")
     after = prepare.null_profile(catalogue, prepare.PROFILED_COLUMNS, "after")
     stored.write_parquet(before.unionByName(after), f"{out}/null_profile")
     return catalogue
@@ -36,13 +36,13 @@ def catalogue_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price and floored mean rank used to fill missing catalogue values."""
-    products = prepare.with_sales_rank(prepare.distinct_products(tables.meta(spark, data_dir)))
+    products = prepare.catalogue_products(tables.meta(spark, data_dir))
     return prepare.catalogue_fill_values(products)
 
 
 def brand_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense brand codes in the order of each brand's smallest asin."""
-    products = prepare.fill_texts(prepare.distinct_products(tables.meta(spark, data_dir)))
+    products = prepare.fill_texts(prepare.catalogue_products(tables.meta(spark, data_dir)))
     return prepare.brand_codes(products).select("brand", "brand_cat")
 
 

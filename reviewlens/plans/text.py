@@ -107,7 +107,7 @@ def review_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _complaint_tokens(spark: SparkSession, data_dir: str, asin: str | None) -> DataFrame:
     reviews = tables.reviews(spark, data_dir)
-    known = prepare.distinct_products(tables.meta(spark, data_dir)).select("asin")
+    known = tables.meta(spark, data_dir).select("asin").distinct()
     rows = text_mining.complaints(reviews, known, asin)
     return text_mining.review_tokens(rows, tables.stop_words(spark, data_dir))
 
