@@ -53,9 +53,18 @@ def clean_tokens(text: Column) -> Column:
 
 
 def drop_words(tokens: Column, words: list[str]) -> Column:
-    """Remove every token equal (case-sensitively) to one of ``words``, keeping repeats of others."""
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    """Remove every token equal (case-sensitively) to one of ``words``, keeping repeats of others.
+
+    The words are grouped by length, so each token is compared only with the
+    words of its own length.
+    """
+    if not words:
+        return tokens
+    longest = max(len(w) for w in words)
+    by_length = F.array(
+        *[F.array(*[F.lit(w) for w in words if len(w) == n]).cast("array<string>") for n in range(1, longest + 1)]
+    )
+    return F.filter(tokens, lambda t: ~F.coalesce(F.array_contains(F.get(by_length, F.length(t) - 1), t), F.lit(False)))
 
 
 def ngrams(tokens: Column, n: int) -> Column:

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import lookup_join
+from reviewlens.operators.joins import is_small, lookup_join
 from reviewlens.operators.ordering import with_running_total
 from reviewlens.operators.prepare import prepare_reviews
 from reviewlens.operators.rankings import product_review_stats
@@ -110,9 +110,10 @@ def average_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
         "f", "v", (F.col("before") - F.col("f") * F.lit(total) + (F.col("cnt") + 1) / 2.0).alias("rank")
     ).persist()
     out = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    all_small = is_small(ranked)
     for i, c in enumerate(cols):
         table = ranked.filter(F.col("f") == i).select(F.col("v").alias(c), F.col("rank").alias(f"_r{i}"))
-        out = lookup_join(out, table, c, "inner")
+        out = out.join(F.broadcast(table), c) if all_small else lookup_join(out, table, c, "inner")
     return out.select(*[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
 
 

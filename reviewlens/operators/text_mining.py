@@ -23,6 +23,7 @@ from reviewlens.functions.text import (
     ngrams,
 )
 from reviewlens.operators.joins import bounded_rows, lookup_join
+from reviewlens.operators.parallel import spread
 
 # Largest stop list applied inside token arrays; larger lists use a join.
 MAX_INLINE_STOP_WORDS = 5_000
@@ -62,7 +63,7 @@ def _tokens_by_join(df: DataFrame, text: str, stop_words: DataFrame, out: str) -
 
 def catalogue_texts(catalogue: DataFrame) -> DataFrame:
     """(asin, text): prepared title and description joined by a space."""
-    return catalogue.select("asin", join_text("title", "description").alias("text"))
+    return spread(catalogue).select("asin", join_text("title", "description").alias("text"))
 
 
 def catalogue_tokens(catalogue: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def catalogue_tokens(catalogue: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def review_tokens(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(reviewerID, asin, unixReviewTime, tokens) per review row, from summary and body."""
-    texts = reviews.select("reviewerID", "asin", "unixReviewTime", join_text("summary", "reviewText").alias("text"))
+    texts = spread(reviews).select("reviewerID", "asin", "unixReviewTime", join_text("summary", "reviewText").alias("text"))
     return with_tokens(texts, "text", stop_words).select("reviewerID", "asin", "unixReviewTime", "tokens")
 
 
