@@ -32,16 +32,20 @@ def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
     return rows if len(rows) <= max_rows else None
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default :data:`BROADCAST_ROWS`)."""
+    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_salt: int = ROWS_PER_SALT, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_salt: int | None = None, max_hot_keys: int | None = None) -> DataFrame:
     """Keys with more than a task's share of rows, each with its number of salts.
 
     The threshold rises with the table so that at most ``max_hot_keys`` keys
     qualify: no more than total / threshold keys can exceed it.
     """
+    rows_per_salt = ROWS_PER_SALT if rows_per_salt is None else rows_per_salt
+    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
     total = counts.agg(F.sum(count_col)).first()[0] or 0
     threshold = max(rows_per_salt, math.ceil(total / max_hot_keys))
     return counts.filter(F.col(count_col) > threshold).select(
@@ -56,7 +60,7 @@ def skew_join(
     how: str = "inner",
     counts: DataFrame | None = None,
     count_col: str = "count",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``dim`` (unique on ``key``), splitting hot keys over salts.
 
@@ -76,7 +80,7 @@ def skew_join(
     return salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
-def lookup_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", max_rows: int = BROADCAST_ROWS, **skew_args) -> DataFrame:
+def lookup_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", max_rows: int | None = None, **skew_args) -> DataFrame:
     """Broadcast ``dim`` when its size is checked to be small, else a salted shuffle join."""
     if is_small(dim, max_rows):
         return big.join(F.broadcast(dim), key, how)

@@ -21,7 +21,7 @@ from reviewlens.functions.columns import (
     missing_number,
     sports_rank,
 )
-from reviewlens.operators.joins import is_small, lookup_join
+from reviewlens.operators.joins import is_small, lookup_join, skew_join
 from reviewlens.operators.ordering import with_dense_index
 from reviewlens.session import shared_dir
 
@@ -113,6 +113,18 @@ def fill_texts(products: DataFrame) -> DataFrame:
     )
 
 
+def _brand_firsts(products: DataFrame) -> DataFrame:
+    return products.groupBy("brand").agg(F.min("asin").alias("_first_asin"), F.count(F.lit(1)).alias("count"))
+
+
+def _number_brands(firsts: DataFrame, small: bool) -> DataFrame:
+    if small:
+        numbered = firsts.withColumn("brand_cat", F.row_number().over(Window.orderBy("_first_asin")).cast("bigint"))
+    else:
+        numbered = with_dense_index(firsts, ["_first_asin"], "brand_cat")
+    return numbered.select("brand", "brand_cat", "count")
+
+
 def brand_codes(products: DataFrame) -> DataFrame:
     """Number the distinct brands 1, 2, ... in the order of each brand's smallest asin.
 
@@ -121,12 +133,8 @@ def brand_codes(products: DataFrame) -> DataFrame:
     checked, bounded size is numbered by one window; a larger one by a
     distributed running count.
     """
-    firsts = products.groupBy("brand").agg(F.min("asin").alias("_first_asin"), F.count(F.lit(1)).alias("count"))
-    if is_small(firsts):
-        numbered = firsts.withColumn("brand_cat", F.row_number().over(Window.orderBy("_first_asin")).cast("bigint"))
-    else:
-        numbered = with_dense_index(firsts, ["_first_asin"], "brand_cat")
-    return numbered.select("brand", "brand_cat", "count")
+    firsts = _brand_firsts(products)
+    return _number_brands(firsts, is_small(firsts))
 
 
 def prepare_catalogue(meta: DataFrame) -> DataFrame:
@@ -134,14 +142,21 @@ def prepare_catalogue(meta: DataFrame) -> DataFrame:
 
     The de-duplicated products are stored once (a reliable checkpoint in the
     shared folder); the fill values, the brand codes and the output all read
-    that copy instead of repeating the de-duplicating shuffle.
+    that copy instead of repeating the de-duplicating shuffle. The brand codes
+    are attached by a left join on a table unique per brand, so plans that do
+    not read ``brand_cat`` drop the join.
     """
     shared_dir(meta.sparkSession)
     products = catalogue_products(meta).checkpoint()
     fills = catalogue_fill_values(products).first()
     filled = fill_texts(impute(products, fills["price_fill"], fills["sales_rank_fill"]))
-    codes = brand_codes(filled)
-    coded = lookup_join(filled, codes.drop("count"), "brand", counts=codes.select("brand", "count"))
+    firsts = _brand_firsts(filled)
+    small = is_small(firsts)
+    codes = _number_brands(firsts, small)
+    if small:
+        coded = filled.join(F.broadcast(codes.drop("count")), "brand", "left")
+    else:
+        coded = skew_join(filled, codes.drop("count"), "brand", "left", counts=codes.select("brand", "count"))
     return coded.select(*PREPARED_CATALOGUE_COLUMNS)
 
 

@@ -46,3 +46,28 @@ def test_lookup_join_broadcasts_only_checked_small_sides(spark):
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     large = joins.lookup_join(big, dim, "key", max_rows=3, rows_per_salt=5)
     assert sorted(map(tuple, large.collect())) == sorted(map(tuple, big.join(dim, "key").collect()))
+
+
+def test_large_table_paths_give_the_same_catalogue_and_features(spark, sf_dir, monkeypatch):
+    from reviewlens.operators import prepare, stats
+    from reviewlens.sources import tables
+
+    meta, reviews = tables.meta(spark, sf_dir), tables.reviews(spark, sf_dir)
+    small_catalogue = sorted(map(tuple, prepare.prepare_catalogue(meta).collect()))
+    small_features = sorted(map(tuple, stats.review_features(reviews, prepare.prepare_catalogue(meta)).collect()))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    large_catalogue = prepare.prepare_catalogue(meta)
+    assert sorted(map(tuple, large_catalogue.collect())) == small_catalogue
+    features = stats.review_features(reviews, large_catalogue)
+    assert sorted(map(tuple, features.collect())) == small_features
+
+
+def test_hot_products_get_salts_when_the_threshold_is_low(spark, sf_dir, monkeypatch):
+    from reviewlens.operators.rankings import product_review_stats
+    from reviewlens.sources import tables
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    counts = product_review_stats(tables.reviews(spark, sf_dir)).select("asin", "reviews_count_product")
+    hot = joins.hot_keys(counts, "asin", "reviews_count_product").collect()
+    assert hot and all(r._salts >= 2 for r in hot)
