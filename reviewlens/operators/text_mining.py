@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import helpful_pos
 from reviewlens.functions.text import (
     DEFAULT_TAG,
     EXTRA_STOP_WORDS,
@@ -24,6 +23,7 @@ from reviewlens.functions.text import (
 )
 from reviewlens.operators.joins import bounded_rows, lookup_join
 from reviewlens.operators.parallel import spread
+from reviewlens.operators.relational import filter_reviews
 
 # Largest stop list applied inside token arrays; larger lists use a join.
 MAX_INLINE_STOP_WORDS = 5_000
@@ -128,9 +128,8 @@ def complaints(reviews: DataFrame, known_asins: DataFrame, asin: str | None = No
     ``known_asins`` holds one row per catalogue asin; the semi-join splits hot
     products over salts when the catalogue is too large to broadcast.
     """
-    rows = reviews.filter((F.col("overall") < 3) & (helpful_pos("helpful") > 0))
+    rows = filter_reviews(reviews, asin=asin, min_helpful=1, rating_below=3)
     if asin is not None:
-        rows = rows.filter(F.col("asin") == asin)
         known_asins = known_asins.filter(F.col("asin") == asin)
     return lookup_join(rows, known_asins.select("asin"), "asin", "left_semi")
 
@@ -149,3 +148,8 @@ def top_terms_per(counts: DataFrame, key: str, k: int = 100) -> DataFrame:
     """
     w = Window.partitionBy(key).orderBy(F.desc("term_count"), F.asc("term"))
     return counts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
+
+
+def top_ngrams(tokens: DataFrame, n: int = 5, k: int = 100) -> DataFrame:
+    """The ``k`` most common n-grams, ties to the smaller n-gram token by token."""
+    return ngram_counts(tokens, n=n).orderBy(F.desc("ngram_count"), F.asc("ngram")).limit(k)

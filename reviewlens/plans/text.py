@@ -58,7 +58,7 @@ def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keywords_of(spark: SparkSession, data_dir: str, catalogue: DataFrame, members: DataFrame) -> DataFrame:
-    chosen = catalogue.join(members.select("asin").distinct(), "asin", "left_semi")
+    chosen = catalogue.join(members.select("asin"), "asin", "left_semi")
     counts = text_mining.term_counts(_tagged_catalogue(spark, data_dir, chosen), NOUN_TAGS)
     return text_mining.top_terms(counts)
 
@@ -125,8 +125,7 @@ def complaint_phrases_by_product(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_complaint_ngrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 most common five-word phrases across helpful negative reviews of all products."""
-    counts = text_mining.ngram_counts(_complaint_tokens(spark, data_dir, None))
-    return counts.orderBy(F.desc("ngram_count"), F.asc("ngram")).limit(k)
+    return text_mining.top_ngrams(_complaint_tokens(spark, data_dir, None), k=k)
 
 
 # Reference SQL (DuckDB dialect). RE2's \s is ASCII only, so Unicode white

@@ -45,3 +45,28 @@ def load_collection(spark: SparkSession, path: str, schema: StructType, out_path
     finally:
         parsed.unpersist()
     return spark.read.schema(schema).parquet(out_path)
+
+
+def read_collection(spark: SparkSession, dataset: str, name: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Scan one collection (``reviews`` or ``meta``) of a dataset.
+
+    ``fmt`` is ``parquet`` (``<dataset>/<name>.parquet``), ``json`` (a folder
+    of JSON-lines exports ``<dataset>/<name>``) or ``mongodb`` (the public
+    MongoDB Spark connector, with ``dataset`` as the database and ``name`` as
+    the collection; connection settings come from the session configuration).
+    The declared schema is used when given; otherwise it is inferred, which
+    can turn an all-digit asin into a number.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if fmt == "parquet":
+        return reader.parquet(f"{dataset.rstrip('/')}/{name}.parquet")
+    if fmt == "json":
+        return reader.json(f"{dataset.rstrip('/')}/{name}")
+    if fmt == "mongodb":
+        return reader.format("mongodb").option("database", dataset).option("collection", name).load()
+    raise ValueError(f"unknown collection format {fmt!r}")
+
+
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write rows as strict JSON, one object per line."""
+    df.write.mode("overwrite").json(path)
