@@ -17,6 +17,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # Largest dimension broadcast without a shuffle, in rows.
 BROADCAST_ROWS = 200_000
@@ -41,16 +42,23 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
 def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_salt: int | None = None, max_hot_keys: int | None = None) -> DataFrame:
     """Keys with more than a task's share of rows, each with its number of salts.
 
-    The threshold rises with the table so that at most ``max_hot_keys`` keys
-    qualify: no more than total / threshold keys can exceed it.
+    Keys above ``rows_per_salt`` rows qualify. If more than ``max_hot_keys``
+    do, the threshold rises to total / ``max_hot_keys``, and no more than that
+    many keys can exceed it. The list is collected under that bound and
+    returned as a small local table, ready to broadcast.
     """
     rows_per_salt = ROWS_PER_SALT if rows_per_salt is None else rows_per_salt
     max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
-    total = counts.agg(F.sum(count_col)).first()[0] or 0
-    threshold = max(rows_per_salt, math.ceil(total / max_hot_keys))
-    return counts.filter(F.col(count_col) > threshold).select(
-        key, F.ceil(F.col(count_col) / F.lit(threshold)).cast("int").alias("_salts")
-    )
+    threshold = rows_per_salt
+    above = counts.filter(F.col(count_col) > threshold).select(key, count_col)
+    rows = above.limit(max_hot_keys + 1).collect()
+    if len(rows) > max_hot_keys:
+        total = counts.agg(F.sum(count_col)).first()[0] or 0
+        threshold = max(rows_per_salt, math.ceil(total / max_hot_keys))
+        rows = counts.filter(F.col(count_col) > threshold).select(key, count_col).collect()
+    schema = StructType([counts.schema[key], StructField("_salts", IntegerType())])
+    hot = [(r[0], math.ceil(r[1] / threshold)) for r in rows]
+    return counts.sparkSession.createDataFrame(hot, schema)
 
 
 def skew_join(

@@ -3,7 +3,8 @@
 Each job runs its stream over everything available (``availableNow``) and
 returns the resulting table. Progress and aggregation state live in a
 checkpoint under the job's folder; outputs are either a file sink (exactly
-once by its own log) or a versioned table committed once per micro-batch.
+once by its own log) or a merge-on-read table to which each micro-batch is
+appended once under its batch id (latest row per key wins on read).
 Running a job again with the same ``out_dir`` resumes from the checkpoint:
 rows already processed are not counted or emitted twice.
 """
@@ -13,21 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens import schemas
 from reviewlens.functions.columns import NO_BRAND, helpful_pos
 from reviewlens.operators import prepare, versions
 from reviewlens.plans.delivery import UPSERT_REVIEW_VERSIONS_SQL
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL
 from reviewlens.session import job_dir
 from reviewlens.sources import literals, stored, tables
-from reviewlens.sources.stored import VersionedTable
-from reviewlens.streaming.sources import merge_batches, run_available, table_stream
-
-
-def _replace_by_key(keys: list[str]):
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return current.join(batch.select(*keys), keys, "left_anti").select(*batch.columns).unionByName(batch)
-
-    return merge
+from reviewlens.plans.delivery import review_table
+from reviewlens.sources.stored import MergeOnReadTable
+from reviewlens.streaming.sources import append_batches, run_available, table_stream
 
 
 def _catalogue_snapshot(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -41,9 +37,9 @@ def _catalogue_snapshot(spark: SparkSession, data_dir: str, out: str) -> DataFra
 def streaming_product_review_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running review count per product over a review stream."""
     out = out_dir or job_dir(spark, "streaming_product_review_counts", data_dir)
-    table = VersionedTable(spark, f"{out}/counts")
+    table = MergeOnReadTable(spark, f"{out}/counts", ["asin"], [])
     counts = table_stream(spark, data_dir, "reviews").groupBy("asin").agg(F.count(F.lit(1)).alias("reviews_count_product"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge_batches(table, ["asin"], _replace_by_key(["asin"])))
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_available(writer, f"{out}/checkpoint", "product_review_counts")
     return table.read()
 
@@ -52,10 +48,10 @@ def streaming_brand_ratings(spark: SparkSession, data_dir: str, out_dir: str | N
     """Running review count and mean rating per known brand, streamed reviews joined to the catalogue."""
     out = out_dir or job_dir(spark, "streaming_brand_ratings", data_dir)
     brands = _catalogue_snapshot(spark, data_dir, out).filter(F.col("brand") != F.lit(NO_BRAND)).select("asin", "brand")
-    table = VersionedTable(spark, f"{out}/brands")
+    table = MergeOnReadTable(spark, f"{out}/brands", ["brand"], [])
     stream = table_stream(spark, data_dir, "reviews").select("asin", "overall").join(brands, "asin")
     sums = stream.groupBy("brand").agg(F.count(F.lit(1)).alias("reviews_count_brand"), F.sum("overall").alias("overall_sum"))
-    writer = sums.writeStream.outputMode("update").foreachBatch(merge_batches(table, ["brand"], _replace_by_key(["brand"])))
+    writer = sums.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_available(writer, f"{out}/checkpoint", "brand_ratings")
     result = table.read()
     return result.select(
@@ -82,19 +78,10 @@ def streaming_complaint_feed(spark: SparkSession, data_dir: str, out_dir: str |
 def streaming_review_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge streamed review rows into the review table, the newest version per reviewer and product winning."""
     out = out_dir or job_dir(spark, "streaming_review_upsert", data_dir)
-    table = VersionedTable(spark, f"{out}/reviews")
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return versions.upsert_reviews(current, batch)
-
-    apply = merge_batches(table, versions.REVIEW_KEY, merge)
-
-    def apply_latest(batch: DataFrame, batch_id: int) -> None:
-        apply(versions.latest_reviews(batch), batch_id)
-
-    writer = table_stream(spark, data_dir, "reviews").writeStream.foreachBatch(apply_latest)
+    table = review_table(spark, f"{out}/reviews")
+    writer = table_stream(spark, data_dir, "reviews").writeStream.foreachBatch(append_batches(table, versions.latest_reviews))
     run_available(writer, f"{out}/checkpoint", "review_upsert")
-    return table.read()
+    return table.read().select(*[f.name for f in schemas.REVIEWS.fields])
 
 
 def streaming_catalogue_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,7 +115,7 @@ WATERMARK_DELAY = "60 days"
 def streaming_windowed_review_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Review counts per product in 30-day event-time windows; rows later than the watermark are dropped."""
     out = out_dir or job_dir(spark, "streaming_windowed_review_counts", data_dir)
-    table = VersionedTable(spark, f"{out}/windows")
+    table = MergeOnReadTable(spark, f"{out}/windows", ["window_start", "asin"], [])
     events = table_stream(spark, data_dir, "reviews").select(
         "asin", F.timestamp_seconds("unixReviewTime").alias("review_time")
     )
@@ -138,8 +125,7 @@ def streaming_windowed_review_counts(spark: SparkSession, data_dir: str, out_dir
         .agg(F.count(F.lit(1)).alias("reviews_count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "asin", "reviews_count")
     )
-    keys = ["window_start", "asin"]
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge_batches(table, keys, _replace_by_key(keys)))
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_available(writer, f"{out}/checkpoint", "windowed_review_counts")
     return table.read()
 

@@ -37,19 +37,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
-def merge_batches(table, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """A foreachBatch function that merges each micro-batch into a versioned table.
+def append_batches(table, prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """A foreachBatch function appending each micro-batch to a merge-on-read table.
 
-    Batch ``b`` commits version ``b + 1`` built from the latest earlier
-    version, and a committed version is never rewritten, so a batch replayed
-    after a restart is applied once.
+    A batch replayed after a restart carries the same id and is appended once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in table.versions():
-            return
-        current = table.read()
-        table.commit(batch if current is None else merge(current, batch), version)
+        table.append(prepare(batch) if prepare else batch, batch_id)
 
     return apply

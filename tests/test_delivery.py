@@ -117,3 +117,20 @@ def test_orphans_resolved_are_orphans_with_records(spark, sf_dir, name):
     meta = {r["asin"] for r in pq.read_table(f"{sf_dir}/meta.parquet", columns=["asin"]).to_pylist()}
     delivered = {r.asin for r in delivery.convert_catalogue_literals(spark, sf_dir).collect() if r.corrupt_record is None}
     assert got == (reviewed - meta) & delivered
+
+
+def test_merge_on_read_table_compacts_and_keeps_latest(spark, tmp_path):
+    from reviewlens.sources.stored import MergeOnReadTable
+
+    table = MergeOnReadTable(spark, str(tmp_path / "t"), ["k"], ["t"])
+    schema = "k string, t long, v string"
+    table.append(spark.createDataFrame([("a", 1, "a1"), ("b", 5, "b5")], schema), 0)
+    table.append(spark.createDataFrame([("a", 3, "a3"), ("b", 2, "b2")], schema), 1)
+    table.append(spark.createDataFrame([("a", 9, "ignored")], schema), 1)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "a3"), ("b", 5, "b5")]
+    table.compact()
+    table.append(spark.createDataFrame([("c", 0, "c0"), ("a", 2, "a2")], schema), 2)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 0, "c0")]
+    table.compact()
+    assert table.batches() == [0, 1, 2]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 0, "c0")]
