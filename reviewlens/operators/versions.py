@@ -42,15 +42,3 @@ def latest_records(records: DataFrame) -> DataFrame:
         F.max_by(F.struct(*cols), F.struct("source_file", "line_no")).alias("row")
     )
     return latest.select("row.*")
-
-
-def upsert_catalogue(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored catalogue rows (one per asin) replaced by the latest delivered record per asin."""
-    winners = latest_records(records)
-    kept = stored.join(winners.select("asin"), "asin", "left_anti")
-    return kept.unionByName(winners)
-
-
-def upsert_reviews(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of review rows into a stored table of latest versions."""
-    return latest_reviews(stored.unionByName(batch))

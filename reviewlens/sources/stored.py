@@ -1,11 +1,8 @@
-"""Stored tables in the shared work folder: plain writes, versioned tables and
-merge-on-read keyed tables.
-
-A versioned table is a folder of committed versions ``v000001``,
-``v000002``, ... Each version is a complete Parquet table written by Spark,
-whose ``_SUCCESS`` marker commits it. Readers take the highest committed
-version, so a stop in the middle of a write leaves the previous version in
-force, and rewriting a version that is already committed is skipped.
+"""Stored tables in the shared work folder: plain writes and merge-on-read keyed tables.
+
+Every write is a Spark write whose ``_SUCCESS`` marker commits it; readers
+only use committed writes, so a stop in the middle of a write leaves earlier
+data in force.
 """
 
 from __future__ import annotations
@@ -43,37 +40,6 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-class VersionedTable:
-    """A table updated by whole-version commits."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
-
-    def versions(self) -> list[int]:
-        names = [n for n in list_names(self.spark, self.path) if n.startswith("v") and n[1:].isdigit()]
-        return [int(n[1:]) for n in names if committed(self.spark, f"{self.path}/{n}")]
-
-    def latest_version(self) -> int:
-        versions = self.versions()
-        return max(versions) if versions else 0
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version == 0:
-            return None
-        return self.spark.read.parquet(self._version_path(version))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` unless that version is already committed."""
-        if committed(self.spark, self._version_path(version)):
-            return
-        df.write.mode("overwrite").parquet(self._version_path(version))
-
-
 class MergeOnReadTable:
     """A keyed table kept as a base snapshot plus an append-only log of batches.
 
