@@ -1,7 +1,7 @@
 """Review-level features, correlation matrices and binned distributions.
 
-Correlations are one aggregation pass: sample variances and covariances for
-every column pair, combined map-side. Spearman ranks come from the table of
+Correlations take two aggregation passes (means, then centered sums of
+squares and cross products for every column pair), combined map-side. Spearman ranks come from the table of
 distinct values per feature with counts; a global running total over it
 (range-partitioned, never a single-task window) gives each value its average
 rank, which is joined back to the rows (broadcast when the distinct table is
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.joins import is_small, lookup_join
 from reviewlens.operators.ordering import with_running_total
+from reviewlens.operators.parallel import spread
 from reviewlens.operators.prepare import prepare_reviews
 from reviewlens.operators.rankings import product_review_stats
 
@@ -61,7 +62,7 @@ def review_features(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     products = catalogue.select("asin", "price", "sales_rank", "brand_cat").join(stats, "asin")
     rows = lookup_join(
-        prepare_reviews(reviews).select("asin", "overall", "unixReviewTime", "helpful_rate", "helpful_pos"),
+        spread(prepare_reviews(reviews).select("asin", "overall", "unixReviewTime", "helpful_rate", "helpful_pos")),
         products,
         "asin",
         counts=stats.select("asin", "reviews_count_product"),
@@ -71,13 +72,18 @@ def review_features(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _moments(df: DataFrame, cols: list[str]) -> dict:
-    """Sample variances and pairwise covariances of ``cols`` in one pass."""
-    aggs = [F.var_samp(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]
-    aggs += [
-        F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}")
-        for (i, a), (j, b) in combinations(enumerate(cols), 2)
-    ]
-    return df.agg(*aggs).first().asDict()
+    """Centered sums of squares and cross products of ``cols``, by the two-pass method.
+
+    The first pass takes the means; the second sums products of deviations
+    from them, which keeps large-valued columns (epoch seconds) accurate.
+    Both passes are plain sums, combined map-side.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(cols))]).first().asDict()
+    dev = [F.col(f"x{i}") - F.lit(means[f"m{i}"]) for i in range(len(cols))]
+    sums = [F.sum(dev[i] * dev[i]).alias(f"v{i}") for i in range(len(cols))]
+    sums += [F.sum(dev[i] * dev[j]).alias(f"c{i}_{j}") for i, j in combinations(range(len(cols)), 2)]
+    return values.agg(*sums).first().asDict()
 
 
 def correlation_rows(df: DataFrame, cols: list[str], pairs: list[tuple[str, str]] | None = None) -> list[tuple[str, str, float | None]]:
