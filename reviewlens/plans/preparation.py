@@ -55,7 +55,7 @@ def reviews_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*prepare.PREPARED_REVIEW_COLUMNS, *[c for c in prepare.PREPARED_CATALOGUE_COLUMNS if c != "asin"])
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Oracle SQL (DuckDB dialect) over the tables registered as views under
 # their own names. Tests compare the jobs with it.
 
 # Distinct catalogue products with the sports rank lifted out of salesRank.

@@ -49,7 +49,7 @@ def most_reviewed_products_latest(spark: SparkSession, data_dir: str) -> DataFra
     return rankings.top_k(counts, [F.desc("reviews_count_product"), F.asc("asin")], 100)
 
 
-# Reference SQL (DuckDB dialect).
+# Oracle SQL (DuckDB dialect).
 
 BRAND_SCORECARD_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
 stats AS (SELECT asin, count(*) AS n, sum(overall) AS overall_sum FROM reviews GROUP BY asin)

@@ -115,7 +115,7 @@ def rating_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.rating_polarity(tables.reviews(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each ranking returns, over the
+# Oracle SQL (DuckDB dialect) stating what each ranking returns, over the
 # tables registered as views under their own names. Tests compare the jobs with it.
 
 MOST_REVIEWED_PRODUCTS_SQL = """

@@ -164,6 +164,6 @@ def report_views(spark: SparkSession, data_dir: str, between: tuple[float, float
     return result
 
 
-# Reference SQL (DuckDB dialect): the round trip returns the first 50 rows of
+# Oracle SQL (DuckDB dialect): the round trip returns the first 50 rows of
 # the drop-policy brand ranking unchanged.
 REPORT_CSV_ROUND_TRIP_SQL = MOST_REVIEWED_BRANDS_DROP_SQL

@@ -55,7 +55,7 @@ def feature_pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.feature_pair_bins(review_features(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Oracle SQL (DuckDB dialect).
 
 REVIEW_FEATURES_FRAGMENT_SQL = PREPARED_CATALOGUE_SQL + "," + PREPARED_REVIEWS_SQL + """,
 product_stats AS (SELECT asin, count(*) AS reviews_count_product, avg(overall) AS overall_mean_product FROM reviews GROUP BY asin),

@@ -128,7 +128,7 @@ def top_complaint_ngrams(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     return text_mining.top_ngrams(_complaint_tokens(spark, data_dir, None), k=k)
 
 
-# Reference SQL (DuckDB dialect). RE2's \s is ASCII only, so Unicode white
+# Oracle SQL (DuckDB dialect). RE2's \s is ASCII only, so Unicode white
 # space is spelled out: the same characters Java's (?U)\s matches, plus U+001C-U+001F.
 UNICODE_WHITESPACE_SQL = r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 

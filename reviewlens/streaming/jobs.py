@@ -130,7 +130,7 @@ def streaming_windowed_review_counts(spark: SparkSession, data_dir: str, out_dir
     return table.read()
 
 
-# Reference SQL (DuckDB dialect): the final tables equal these batch queries.
+# Oracle SQL (DuckDB dialect): the final tables equal these batch queries.
 
 STREAMING_PRODUCT_REVIEW_COUNTS_SQL = """
 SELECT asin, count(*) AS reviews_count_product FROM reviews GROUP BY asin

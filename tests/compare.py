@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference rows, tolerant to float noise."""
+"""Row comparison between Spark results and expected rows, tolerant to float noise."""
 
 import math
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Each ranking job against its reference SQL on DuckDB, row order included."""
+"""Each ranking job against its oracle SQL on DuckDB, row order included."""
 
 import pytest
 
@@ -30,7 +30,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, duck, name):
+def test_matches_oracle_sql(spark, sf_dir, duck, name):
     job, sql, ordered = CASES[name]
     actual = job(spark, sf_dir).collect()
     expected = duck.sql(sql).fetchall()

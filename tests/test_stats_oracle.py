@@ -1,4 +1,4 @@
-"""Statistics jobs against their reference SQL, and matrix invariants."""
+"""Statistics jobs against their oracle SQL, and matrix invariants."""
 
 import pytest
 
@@ -17,7 +17,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, duck, name):
+def test_matches_oracle_sql(spark, sf_dir, duck, name):
     job, sql = CASES[name]
     actual = job(spark, sf_dir).collect()
     expected = duck.sql(sql).fetchall()
