@@ -74,8 +74,8 @@ def sum_by(df: DataFrame, key: str, col: str, name: str | None = None, skip_zero
 
 
 def products_in(meta: DataFrame, members: DataFrame) -> DataFrame:
-    """``asin``, ``title``, ``description`` of the catalogue products in a key set (a semi-join)."""
-    return meta.join(members.select("asin"), "asin", "left_semi").select("asin", "title", "description")
+    """Catalogue rows of the products in a key set (a semi-join on asin)."""
+    return meta.join(members.select("asin"), "asin", "left_semi")
 
 
 def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import NOUN_ADJECTIVE_TAGS, NOUN_TAGS
 from reviewlens.operators import prepare, segments, text_mining
 from reviewlens.operators.rankings import most_reviewed_products, product_review_stats
+from reviewlens.operators.relational import products_in
 from reviewlens.plans import segments as segment_jobs
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL
 from reviewlens.plans.segments import POPULAR_FEATURES_SQL
@@ -57,8 +58,10 @@ def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_mining.term_weights(counts, tables.stop_words(spark, data_dir))
 
 
-def _keywords_of(spark: SparkSession, data_dir: str, catalogue: DataFrame, members: DataFrame) -> DataFrame:
-    chosen = catalogue.join(members.select("asin"), "asin", "left_semi")
+def keywords_of(spark: SparkSession, data_dir: str, members: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """The 100 most frequent nouns in the titles and descriptions of the products in ``members``."""
+    catalogue = catalogue if catalogue is not None else _catalogue(spark, data_dir)
+    chosen = products_in(catalogue, members)
     counts = text_mining.term_counts(_tagged_catalogue(spark, data_dir, chosen), NOUN_TAGS)
     return text_mining.top_terms(counts)
 
@@ -66,13 +69,12 @@ def _keywords_of(spark: SparkSession, data_dir: str, catalogue: DataFrame, membe
 def popular_product_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent nouns of the popular products that have good and bad reviews."""
     reviews, catalogue = tables.reviews(spark, data_dir), _catalogue(spark, data_dir)
-    return _keywords_of(spark, data_dir, catalogue, segments.product_features(reviews, catalogue))
+    return keywords_of(spark, data_dir, segments.product_features(reviews, catalogue), catalogue)
 
 
 def cluster_keywords(spark: SparkSession, data_dir: str, segment: int = segment_jobs.DEFAULT_SEGMENT) -> DataFrame:
     """The 100 most frequent nouns of the products in one segment of the product segmentation."""
-    members = segment_jobs.cluster_members(spark, data_dir, segment)
-    return _keywords_of(spark, data_dir, _catalogue(spark, data_dir), members)
+    return keywords_of(spark, data_dir, segment_jobs.cluster_members(spark, data_dir, segment))
 
 
 def product_feature_terms(spark: SparkSession, data_dir: str, asin: str | None = None) -> DataFrame:
