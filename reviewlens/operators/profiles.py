@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import NO_BRAND, helpful_pos, helpful_rate
@@ -98,3 +98,39 @@ def review_version_report(reviews: DataFrame) -> DataFrame:
         )
         .filter(F.col("row_count") > 1)
     )
+
+
+# Upper bounds of the price bands (dollars); the last band is open-ended.
+PRICE_BAND_BOUNDS = [10.0, 25.0, 50.0, 100.0]
+
+
+def price_band(price: Column) -> Column:
+    """Band label of a price: '<10', '10-25', '25-50', '50-100' or '100+'."""
+    label = F.lit("100+")
+    lows = [0.0] + PRICE_BAND_BOUNDS[:-1]
+    for low, high in reversed(list(zip(lows, PRICE_BAND_BOUNDS))):
+        name = f"<{int(high)}" if low == 0.0 else f"{int(low)}-{int(high)}"
+        label = F.when(price < high, F.lit(name)).otherwise(label)
+    return label
+
+
+def brand_price_bands(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Review count and mean rating per known brand and price band of the reviewed product."""
+    per_product = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("overall_sum"))
+    products = catalogue.filter(F.col("brand") != F.lit(NO_BRAND)).select("asin", "brand", price_band(F.col("price")).alias("price_band"))
+    return (
+        per_product.join(products, "asin")
+        .groupBy("brand", "price_band")
+        .agg(F.sum("n").alias("review_count"), (F.sum("overall_sum") / F.sum("n")).alias("overall_mean"))
+    )
+
+
+def rating_trend_by_year(reviews: DataFrame) -> DataFrame:
+    """Per calendar year (UTC) of review time: reviews, mean rating, share rated above 3, mean helpful rate."""
+    year = F.year(F.timestamp_seconds("unixReviewTime")).alias("year")
+    return reviews.groupBy(year).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("overall").alias("overall_mean"),
+        (F.count_if(F.col("overall") > 3) / F.count(F.lit(1))).alias("positive_share"),
+        F.avg(helpful_rate("helpful")).alias("helpful_rate_mean"),
+    )

@@ -49,6 +49,17 @@ def most_reviewed_products_latest(spark: SparkSession, data_dir: str) -> DataFra
     return rankings.top_k(counts, [F.desc("reviews_count_product"), F.asc("asin")], 100)
 
 
+def brand_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per known brand and price band, to compare brands at like prices."""
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir))
+    return profiles.brand_price_bands(tables.reviews(spark, data_dir), catalogue)
+
+
+def rating_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, mean rating, positive share and mean helpfulness per year of review."""
+    return profiles.rating_trend_by_year(tables.reviews(spark, data_dir))
+
+
 # Oracle SQL (DuckDB dialect).
 
 BRAND_SCORECARD_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
@@ -98,3 +109,17 @@ MOST_REVIEWED_PRODUCTS_LATEST_SQL = """
 SELECT asin, count(DISTINCT reviewerID) AS reviews_count_product FROM reviews
 GROUP BY asin ORDER BY reviews_count_product DESC, asin LIMIT 100
 """
+
+BRAND_PRICE_BANDS_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """
+SELECT c.brand,
+       CASE WHEN c.price < 10 THEN '<10' WHEN c.price < 25 THEN '10-25' WHEN c.price < 50 THEN '25-50'
+            WHEN c.price < 100 THEN '50-100' ELSE '100+' END AS price_band,
+       count(*) AS review_count, avg(r.overall) AS overall_mean
+FROM reviews r JOIN catalogue c USING (asin) WHERE c.brand <> 'No Brand' GROUP BY ALL
+"""
+
+RATING_TREND_BY_YEAR_SQL = "WITH" + PREPARED_REVIEWS_SQL + """
+SELECT CAST(year(to_timestamp(unixReviewTime)) AS INTEGER) AS year, count(*) AS review_count, avg(overall) AS overall_mean,
+       count(*) FILTER (WHERE overall > 3) / count(*) AS positive_share, avg(helpful_rate) AS helpful_rate_mean
+FROM prepared_reviews GROUP BY ALL
+"""
