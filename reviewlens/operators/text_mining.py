@@ -21,7 +21,7 @@ from reviewlens.functions.text import (
     join_text,
     ngrams,
 )
-from reviewlens.operators.joins import bounded_rows, lookup_join
+from reviewlens.operators.joins import bounded_rows, is_small, lookup_join
 from reviewlens.operators.parallel import spread
 from reviewlens.operators.relational import filter_reviews
 
@@ -46,19 +46,22 @@ def with_tokens(df: DataFrame, text: str, stop_words: DataFrame, out: str = "tok
 
 
 def _tokens_by_join(df: DataFrame, text: str, stop_words: DataFrame, out: str) -> DataFrame:
-    """Stop-word removal for a large list: explode, anti-join, regroup per row."""
+    """Stop-word removal for a large list: explode, anti-join, regroup per row.
+
+    The other columns travel with the tokens, so rows are gathered back by
+    their row number alone and never matched against a second evaluation.
+    """
     spark = df.sparkSession
     extra = spark.createDataFrame([(w,) for w in EXTRA_STOP_WORDS], "word string")
     stops = stop_words.select("word").unionByName(extra).distinct().withColumnRenamed("word", "_token")
+    cols = df.columns
     rows = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = rows.select("_row", F.posexplode(clean_tokens(F.col(text))).alias("_pos", "_token"))
-    kept = lookup_join(exploded, stops, "_token", "left_anti")
-    regrouped = kept.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_pos", "_token"))).alias("_t"))
-    return (
-        rows.join(regrouped, "_row", "left")
-        .withColumn(out, F.coalesce(F.transform("_t", lambda s: s["_token"]), F.array().cast("array<string>")))
-        .drop("_row", "_t")
-    )
+    exploded = rows.select(*cols, "_row", F.posexplode_outer(clean_tokens(F.col(text))).alias("_pos", "_token"))
+    stop_hit = lookup_join(exploded.select("_token").distinct(), stops, "_token", "left_semi").withColumn("_stop", F.lit(True))
+    marked = exploded.join(F.broadcast(stop_hit) if is_small(stop_hit) else stop_hit, "_token", "left")
+    item = F.when(F.col("_pos").isNotNull() & F.col("_stop").isNull(), F.struct("_pos", "_token"))
+    regrouped = marked.groupBy("_row").agg(*[F.first(c).alias(c) for c in cols], F.sort_array(F.collect_list(item)).alias("_t"))
+    return regrouped.select(*cols, F.transform("_t", lambda s: s["_token"]).alias(out))
 
 
 def catalogue_texts(catalogue: DataFrame) -> DataFrame:

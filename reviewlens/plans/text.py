@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import NOUN_ADJECTIVE_TAGS, NOUN_TAGS
-from reviewlens.operators import prepare, segments, text_mining
+from reviewlens.operators import prepare, segments, tagger, text_mining
+from reviewlens.session import shared_dir
 from reviewlens.operators.rankings import most_reviewed_products, product_review_stats
 from reviewlens.operators.relational import products_in
 from reviewlens.plans import segments as segment_jobs
@@ -246,3 +247,28 @@ SELECT token AS term, count(*) AS term_count FROM tagged
 WHERE tag IN ('NN', 'NNS', 'NNP', 'NNPS') AND asin IN (SELECT asin FROM features)
 GROUP BY token ORDER BY term_count DESC, term LIMIT 100
 """
+
+
+def tag_tokens_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part-of-speech tags from a context-sensitive tagger trained on the catalogue and review text.
+
+    One row per cleaned token of every catalogue product (source 'catalogue')
+    and every review row (source 'review'), with its 0-based position.
+    """
+    shared_dir(spark)
+    lexicon = tables.lexicon(spark, data_dir)
+    stops = tables.stop_words(spark, data_dir)
+    catalogue = tagger.lexicon_tagged(text_mining.catalogue_tokens(_catalogue(spark, data_dir), stops), lexicon, ["asin"])
+    reviews = tagger.lexicon_tagged(
+        text_mining.review_tokens(tables.reviews(spark, data_dir), stops), lexicon, ["reviewerID", "asin", "unixReviewTime"]
+    )
+    catalogue, reviews = catalogue.checkpoint(), reviews.checkpoint()
+    model = tagger.train_tagger(catalogue.select("tokens", "known").unionByName(reviews.select("tokens", "known")))
+    cat_tags = tagger.tag_with_model(catalogue, model, ["asin"]).select(
+        F.lit("catalogue").alias("source"), "asin", F.lit(None).cast("string").alias("reviewerID"),
+        F.lit(None).cast("bigint").alias("unixReviewTime"), "position", "token", "tag",
+    )
+    review_tags = tagger.tag_with_model(reviews, model, ["reviewerID", "asin", "unixReviewTime"]).select(
+        F.lit("review").alias("source"), "asin", "reviewerID", "unixReviewTime", "position", "token", "tag"
+    )
+    return cat_tags.unionByName(review_tags)
