@@ -42,6 +42,7 @@ PREPARED_REVIEW_COLUMNS = [
 PREPARED_CATALOGUE_COLUMNS = ["asin", "title", "description", "price", "brand", "sales_rank", "brand_cat"]
 PROFILED_COLUMNS = ["asin", "title", "description", "price", "brand", "sales_rank"]
 RAW_CATALOGUE_COLUMNS = ["asin", "title", "description", "price", "brand", "sales_rank"]
+TEXT_COLUMNS = ["title", "description"]
 
 
 def check_policy(missing: str) -> str:
@@ -77,13 +78,16 @@ def with_sales_rank(products: DataFrame) -> DataFrame:
     return products.withColumn("sales_rank", sports_rank("salesRank"))
 
 
-def catalogue_products(meta: DataFrame) -> DataFrame:
+def catalogue_products(meta: DataFrame, text: bool = True) -> DataFrame:
     """One row per asin with the columns the analyses read and the sports rank.
 
     The rank is lifted and unused nested columns dropped before the copies are
-    removed, so the de-duplicating shuffle carries only flat columns.
+    removed, so the de-duplicating shuffle carries only flat columns; with
+    ``text=False`` it also leaves out title and description, the bulk of a
+    catalogue row.
     """
-    return with_sales_rank(meta).select(*RAW_CATALOGUE_COLUMNS).dropDuplicates(["asin"])
+    cols = RAW_CATALOGUE_COLUMNS if text else [c for c in RAW_CATALOGUE_COLUMNS if c not in TEXT_COLUMNS]
+    return with_sales_rank(meta).select(*cols).dropDuplicates(["asin"])
 
 
 def catalogue_fill_values(products: DataFrame) -> DataFrame:
@@ -105,12 +109,9 @@ def impute(products: DataFrame, price_fill: float | None, rank_fill: int | None)
 
 
 def fill_texts(products: DataFrame) -> DataFrame:
-    """Null or '' brand, title and description become their placeholders."""
-    return (
-        products.withColumn("brand", fill_blank("brand", NO_BRAND))
-        .withColumn("title", fill_blank("title", NO_TITLE))
-        .withColumn("description", fill_blank("description", NO_DESCRIPTION))
-    )
+    """Null or '' brand, title and description (those present) become their placeholders."""
+    defaults = {"brand": NO_BRAND, "title": NO_TITLE, "description": NO_DESCRIPTION}
+    return products.withColumns({c: fill_blank(c, d) for c, d in defaults.items() if c in products.columns})
 
 
 def _brand_firsts(products: DataFrame) -> DataFrame:
@@ -137,17 +138,18 @@ def brand_codes(products: DataFrame) -> DataFrame:
     return _number_brands(firsts, is_small(firsts))
 
 
-def prepare_catalogue(meta: DataFrame) -> DataFrame:
+def prepare_catalogue(meta: DataFrame, text: bool = True) -> DataFrame:
     """The catalogue under imputation: one row per asin with rank, fills and brand code.
 
     The de-duplicated products are stored once (a reliable checkpoint in the
     shared folder); the fill values, the brand codes and the output all read
     that copy instead of repeating the de-duplicating shuffle. The brand codes
     are attached by a left join on a table unique per brand, so plans that do
-    not read ``brand_cat`` drop the join.
+    not read ``brand_cat`` drop the join. ``text=False`` leaves out title and
+    description for analyses that do not read them.
     """
     shared_dir(meta.sparkSession)
-    products = catalogue_products(meta).checkpoint()
+    products = catalogue_products(meta, text).checkpoint()
     fills = catalogue_fill_values(products).first()
     filled = fill_texts(impute(products, fills["price_fill"], fills["sales_rank_fill"]))
     firsts = _brand_firsts(filled)
@@ -157,16 +159,16 @@ def prepare_catalogue(meta: DataFrame) -> DataFrame:
         coded = filled.join(F.broadcast(codes.drop("count")), "brand", "left")
     else:
         coded = skew_join(filled, codes.drop("count"), "brand", "left", counts=codes.select("brand", "count"))
-    return coded.select(*PREPARED_CATALOGUE_COLUMNS)
+    return coded.select(*[c for c in PREPARED_CATALOGUE_COLUMNS if c in coded.columns])
 
 
-def drop_policy_catalogue(meta: DataFrame) -> DataFrame:
+def drop_policy_catalogue(meta: DataFrame, text: bool = True) -> DataFrame:
     """The catalogue under the drop policy: one row per asin with its raw values and rank."""
-    return catalogue_products(meta)
+    return catalogue_products(meta, text)
 
 
-def prepared_catalogue(meta: DataFrame, missing: str = IMPUTE) -> DataFrame:
-    return prepare_catalogue(meta) if check_policy(missing) == IMPUTE else drop_policy_catalogue(meta)
+def prepared_catalogue(meta: DataFrame, missing: str = IMPUTE, text: bool = True) -> DataFrame:
+    return prepare_catalogue(meta, text) if check_policy(missing) == IMPUTE else drop_policy_catalogue(meta, text)
 
 
 def null_profile(df: DataFrame, columns: list[str], stage: str) -> DataFrame:

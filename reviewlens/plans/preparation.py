@@ -42,7 +42,7 @@ def catalogue_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense brand codes in the order of each brand's smallest asin."""
-    products = prepare.fill_texts(prepare.catalogue_products(tables.meta(spark, data_dir)))
+    products = prepare.fill_texts(prepare.catalogue_products(tables.meta(spark, data_dir), text=False))
     return prepare.brand_codes(products).select("brand", "brand_cat")
 
 

@@ -12,13 +12,13 @@ from reviewlens.sources import tables
 
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known brand: products, reviews, review-weighted price, mean rating, mean rank."""
-    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir))
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
     return profiles.brand_scorecard(tables.reviews(spark, data_dir), catalogue)
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogue product: price, rank and review measures."""
-    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir))
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
     return profiles.product_scorecard(tables.reviews(spark, data_dir), catalogue)
 
 
@@ -29,7 +29,7 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows per known brand and star rating."""
-    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir))
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
     return profiles.brand_rating_distribution(tables.reviews(spark, data_dir), catalogue)
 
 
@@ -51,7 +51,7 @@ def most_reviewed_products_latest(spark: SparkSession, data_dir: str) -> DataFra
 
 def brand_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and mean rating per known brand and price band, to compare brands at like prices."""
-    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir))
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
     return profiles.brand_price_bands(tables.reviews(spark, data_dir), catalogue)
 
 

@@ -16,7 +16,7 @@ from reviewlens.sources import tables
 
 def _brand_inputs(spark: SparkSession, data_dir: str, missing: str) -> tuple[DataFrame, DataFrame]:
     reviews = tables.reviews(spark, data_dir)
-    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing)
+    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False)
     return rankings.product_review_stats(reviews), catalogue
 
 
@@ -87,7 +87,7 @@ def least_helpful_reviewers_drop(spark: SparkSession, data_dir: str) -> DataFram
 
 def best_selling_products(spark: SparkSession, data_dir: str, missing: str = IMPUTE) -> DataFrame:
     """The 100 products with the best sports sales rank."""
-    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing)
+    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False)
     return rankings.best_selling_products(catalogue, missing=missing)
 
 
@@ -97,7 +97,7 @@ def best_selling_products_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_selling_brands(spark: SparkSession, data_dir: str, missing: str = IMPUTE) -> DataFrame:
     """The 50 brands with the best mean sports sales rank over their products."""
-    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing)
+    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False)
     return rankings.best_selling_brands(catalogue, missing=missing)
 
 

@@ -69,7 +69,7 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     out = out_dir or job_dir(spark, f"run_rankings_{missing}", data_dir)
     reviews = tables.reviews(spark, data_dir)
-    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing).persist(StorageLevel.MEMORY_AND_DISK)
+    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False).persist(StorageLevel.MEMORY_AND_DISK)
     product_stats = rankings.product_review_stats(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _ranking_frames(reviews, product_stats, catalogue, missing)
     published = []
@@ -109,7 +109,7 @@ def report_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write the first ``k`` rows of the full drop-policy brand ranking as one CSV; read it back typed."""
     out = out_dir or job_dir(spark, "report_csv_round_trip", data_dir)
     stats = rankings.product_review_stats(tables.reviews(spark, data_dir))
-    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), DROP)
+    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), DROP, text=False)
     ranking = rankings.most_reviewed_brands(stats, catalogue, k=None, missing=DROP)
     reports.write_report_csv(ranking, f"{out}/report", k)
     schema = StructType([StructField("brand", StringType()), StructField("reviews_count_brand", LongType())])

@@ -14,7 +14,7 @@ from reviewlens.sources import tables
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine numeric features, one row per review of a catalogue product."""
-    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir))
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
     return stats.review_features(tables.reviews(spark, data_dir), catalogue)
 
 

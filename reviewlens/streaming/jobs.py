@@ -26,11 +26,12 @@ from reviewlens.sources.stored import MergeOnReadTable
 from reviewlens.streaming.sources import append_batches, run_available, table_stream
 
 
-def _catalogue_snapshot(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The prepared catalogue stored once, so every micro-batch joins the same snapshot."""
+def _catalogue_snapshot(spark: SparkSession, data_dir: str, out: str, columns: list[str]) -> DataFrame:
+    """The prepared catalogue columns stored once, so every micro-batch joins the same snapshot."""
     path = f"{out}/catalogue"
     if not stored.committed(spark, path):
-        prepare.prepare_catalogue(tables.meta(spark, data_dir)).write.mode("overwrite").parquet(path)
+        catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text="title" in columns or "description" in columns)
+        catalogue.select(*columns).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -47,7 +48,7 @@ def streaming_product_review_counts(spark: SparkSession, data_dir: str, out_dir:
 def streaming_brand_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running review count and mean rating per known brand, streamed reviews joined to the catalogue."""
     out = out_dir or job_dir(spark, "streaming_brand_ratings", data_dir)
-    brands = _catalogue_snapshot(spark, data_dir, out).filter(F.col("brand") != F.lit(NO_BRAND)).select("asin", "brand")
+    brands = _catalogue_snapshot(spark, data_dir, out, ["asin", "brand"]).filter(F.col("brand") != F.lit(NO_BRAND))
     table = MergeOnReadTable(spark, f"{out}/brands", ["brand"], [])
     stream = table_stream(spark, data_dir, "reviews").select("asin", "overall").join(brands, "asin")
     sums = stream.groupBy("brand").agg(F.count(F.lit(1)).alias("reviews_count_brand"), F.sum("overall").alias("overall_sum"))
@@ -62,7 +63,7 @@ def streaming_brand_ratings(spark: SparkSession, data_dir: str, out_dir: str | N
 def streaming_complaint_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every helpful negative review of a catalogue product, appended with its title and brand."""
     out = out_dir or job_dir(spark, "streaming_complaint_feed", data_dir)
-    products = _catalogue_snapshot(spark, data_dir, out).select("asin", "title", "brand")
+    products = _catalogue_snapshot(spark, data_dir, out, ["asin", "title", "brand"])
     pos = helpful_pos("helpful")
     feed = (
         table_stream(spark, data_dir, "reviews")
