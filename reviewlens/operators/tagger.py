@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from reviewlens.functions.text import DEFAULT_TAG
 from reviewlens.operators.joins import bounded_rows, lookup_join
+from reviewlens.session import ship_package
 
 START = "<s>"
 # Shapes seen fewer times than this are left to shorter suffixes.
@@ -81,34 +82,49 @@ class TaggerModel:
     log_transition: np.ndarray  # (len(tags) + 1) x len(tags); the last row is the start state
     shape_log_emission: dict  # shape key -> array of log P(shape | tag)-like scores over tags
 
+    def _emission(self, token: str) -> np.ndarray:
+        for key in _py_shape_keys(token):
+            if key in self.shape_log_emission:
+                return self.shape_log_emission[key]
+        scores = np.full(len(self.tags), -np.inf)
+        scores[self.tags.index(DEFAULT_TAG)] = 0.0
+        return scores
+
     def decode(self, tokens: list[str], known: list[str | None]) -> list[str]:
-        """Viterbi path; lexicon words keep their tag, unknown words are scored by shape."""
-        n, t = len(tokens), len(self.tags)
-        if n == 0:
-            return []
+        """Viterbi path; lexicon words keep their tag, unknown words are scored by shape.
+
+        Known tags are fixed, so the best path splits at them: each run of
+        unknown words is decoded between its known neighbours alone.
+        """
+        t = len(self.tags)
         index = {tag: i for i, tag in enumerate(self.tags)}
-        emit = np.full((n, t), -np.inf)
-        for i, (tok, tag) in enumerate(zip(tokens, known)):
-            if tag is not None and tag in index:
-                emit[i, index[tag]] = 0.0
-            else:
-                for key in _py_shape_keys(tok):
-                    if key in self.shape_log_emission:
-                        emit[i] = self.shape_log_emission[key]
-                        break
-                else:
-                    emit[i, index.get(DEFAULT_TAG, 0)] = 0.0
-        score = self.log_transition[t] + emit[0]
-        back = np.zeros((n, t), dtype=np.int64)
-        for i in range(1, n):
-            cand = score[:, None] + self.log_transition[:t]
-            back[i] = np.argmax(cand, axis=0)
-            score = cand[back[i], np.arange(t)] + emit[i]
-        path = [int(np.argmax(score))]
-        for i in range(n - 1, 0, -1):
-            path.append(int(back[i, path[-1]]))
-        path.reverse()
-        return [self.tags[k] for k in path]
+        tags = [tag if tag in index else None for tag in known]
+        n, i = len(tokens), 0
+        while i < n:
+            if tags[i] is not None:
+                i += 1
+                continue
+            j = i
+            while j < n and tags[j] is None:
+                j += 1
+            before = self.log_transition[index[tags[i - 1]] if i > 0 else t]
+            after = self.log_transition[:t, index[tags[j]]] if j < n else np.zeros(t)
+            score = before + self._emission(tokens[i])
+            back = []
+            for k in range(i + 1, j):
+                cand = score[:, None] + self.log_transition[:t]
+                best = np.argmax(cand, axis=0)
+                back.append(best)
+                score = cand[best, np.arange(t)] + self._emission(tokens[k])
+            state = int(np.argmax(score + after))
+            path = [state]
+            for best in reversed(back):
+                state = int(best[state])
+                path.append(state)
+            for k, s in zip(range(i, j), reversed(path)):
+                tags[k] = self.tags[s]
+            i = j
+        return tags
 
 
 def train_tagger(tagged: DataFrame) -> TaggerModel:
@@ -165,6 +181,7 @@ def decode_column(model: TaggerModel):
 
 def tag_with_model(tagged: DataFrame, model: TaggerModel, keys: list[str]) -> DataFrame:
     """One row per token: keys, 0-based position, token and its decoded tag."""
+    ship_package(tagged.sparkSession)
     decoded = tagged.withColumn("tags", decode_column(model)(F.col("tokens"), F.col("known")))
     return decoded.select(
         *keys, F.posexplode(F.arrays_zip("tokens", "tags")).alias("position", "p")

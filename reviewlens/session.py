@@ -9,8 +9,11 @@ session without the setting gets a fresh temporary folder.
 from __future__ import annotations
 
 import hashlib
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +67,51 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16] if inputs else "default"
     return f"{shared_dir(spark)}/reviewlens/{job}/{tag}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def _package_zip() -> tuple[str, bytes]:
+    """The package's Python files as a zip archive, named by a hash of their contents."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for folder, _, names in os.walk(root):
+        for name in sorted(names):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                files.append((os.path.relpath(path, os.path.dirname(root)), path))
+    buffer = io.BytesIO()
+    digest = hashlib.sha1()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for arcname, path in sorted(files):
+            with open(path, "rb") as f:
+                data = f.read()
+            digest.update(arcname.encode() + b"\x00" + data)
+            archive.writestr(arcname, data)
+    return digest.hexdigest()[:16], buffer.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Python UDFs refer to their functions by module, so executors must import
+    the package. The package is zipped into the shared folder and added with
+    ``addPyFile``, which every worker puts on its path.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    tag, data = _package_zip()
+    target = f"{shared_dir(spark)}/reviewlens/code/reviewlens-{tag}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
