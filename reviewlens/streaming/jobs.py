@@ -46,16 +46,24 @@ def streaming_product_review_counts(spark: SparkSession, data_dir: str, out_dir:
 
 
 def streaming_brand_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running review count and mean rating per known brand, streamed reviews joined to the catalogue."""
+    """Running review count and mean rating per known brand over a review stream.
+
+    The stream keeps running totals per product (aggregated before any join,
+    so a hot product costs no more than its count); reading joins those
+    product-level rows to the catalogue's brands and sums per brand.
+    """
     out = out_dir or job_dir(spark, "streaming_brand_ratings", data_dir)
     brands = _catalogue_snapshot(spark, data_dir, out, ["asin", "brand"]).filter(F.col("brand") != F.lit(NO_BRAND))
-    table = MergeOnReadTable(spark, f"{out}/brands", ["brand"], [])
-    stream = table_stream(spark, data_dir, "reviews").select("asin", "overall").join(brands, "asin")
-    sums = stream.groupBy("brand").agg(F.count(F.lit(1)).alias("reviews_count_brand"), F.sum("overall").alias("overall_sum"))
+    table = MergeOnReadTable(spark, f"{out}/products", ["asin"], [])
+    sums = table_stream(spark, data_dir, "reviews").groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews_count_product"), F.sum("overall").alias("overall_sum")
+    )
     writer = sums.writeStream.outputMode("update").foreachBatch(append_batches(table))
     run_available(writer, f"{out}/checkpoint", "brand_ratings")
-    result = table.read()
-    return result.select(
+    per_brand = table.read().join(brands, "asin").groupBy("brand").agg(
+        F.sum("reviews_count_product").alias("reviews_count_brand"), F.sum("overall_sum").alias("overall_sum")
+    )
+    return per_brand.select(
         "brand", "reviews_count_brand", (F.col("overall_sum") / F.col("reviews_count_brand")).alias("overall_mean_brand")
     )
 
