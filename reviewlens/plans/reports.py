@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,10 @@ from reviewlens.plans.rankings import MOST_REVIEWED_BRANDS_DROP_SQL
 from reviewlens.session import job_dir
 from reviewlens.sources import reports, stored, tables
 
-# Report name, its ranking, and its columns, in publishing order.
+# Concurrent Spark jobs writing reports.
+REPORT_WRITERS = 4
+
+# Report name and its ranking, in publishing order.
 REPORTS = [
     ("df_1", "most_reviewed_products"),
     ("df_2", "most_active_reviewers"),
@@ -63,29 +67,33 @@ def _long_rows(report: str, df: DataFrame) -> DataFrame:
 def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None, missing: str = IMPUTE) -> DataFrame:
     """Publish the ten rankings as CSV reports ``df_1`` .. ``df_10`` and return them in long form.
 
-    The prepared inputs are computed once and persisted for all ten. A report
-    whose write committed is read back instead of recomputed, so a rerun after
-    a stop completes only the missing reports.
+    The prepared inputs are computed once and persisted for all ten, then the
+    reports are written by concurrent Spark jobs. A report whose write
+    committed is kept and read back, so a rerun after a stop completes only
+    the missing reports.
     """
     out = out_dir or job_dir(spark, f"run_rankings_{missing}", data_dir)
     reviews = tables.reviews(spark, data_dir)
     catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False).persist(StorageLevel.MEMORY_AND_DISK)
     product_stats = rankings.product_review_stats(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _ranking_frames(reviews, product_stats, catalogue, missing)
-    published = []
+
+    def publish(report: str, name: str) -> tuple[str, str, StructType]:
+        path = f"{out}/{report}"
+        frame = frames[name]()
+        if not stored.committed(spark, path):
+            reports.write_report_csv(frame, path)
+        return report, path, frame.schema
+
     try:
-        for report, name in REPORTS:
-            path = f"{out}/{report}"
-            if not stored.committed(spark, path):
-                frame = frames[name]()
-                reports.write_report_csv(frame, path)
-                schema = frame.schema
-            else:
-                schema = frames[name]().schema
-            published.append(_long_rows(report, reports.read_report_csv(spark, path, schema)))
+        catalogue.count()
+        product_stats.count()
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            written = list(pool.map(lambda item: publish(*item), REPORTS))
     finally:
         catalogue.unpersist()
         product_stats.unpersist()
+    published = [_long_rows(report, reports.read_report_csv(spark, path, schema)) for report, path, schema in written]
     result = published[0]
     for frame in published[1:]:
         result = result.unionByName(frame)
