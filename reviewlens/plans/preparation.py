@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.operators import prepare
 from reviewlens.operators.rankings import product_review_stats
