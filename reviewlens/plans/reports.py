@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from reviewlens import schemas
 from reviewlens.operators import prepare, rankings
 from reviewlens.operators.prepare import DROP, IMPUTE
 from reviewlens.plans.rankings import MOST_REVIEWED_BRANDS_DROP_SQL
@@ -101,16 +100,17 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def run_rankings_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ten rankings under the drop policy, published as CSV reports, with the run's elapsed time."""
+    """The ten rankings under the drop policy, published as CSV reports, with the run's elapsed time.
+
+    The timed run ends when the ten reports and their combined long table are
+    written; the elapsed seconds are written beside them.
+    """
     out = out_dir or job_dir(spark, "run_rankings_drop", data_dir)
     start = time.perf_counter()
-    result = run_rankings(spark, data_dir, out, DROP)
-    rows = result.collect()
+    combined = stored.write_parquet(run_rankings(spark, data_dir, out, DROP), f"{out}/all_reports")
     elapsed = time.perf_counter() - start
-    spark.createDataFrame([(elapsed, len(rows))], "elapsed_seconds double, report_rows long").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{out}/timing")
-    return spark.createDataFrame(rows, schemas.RANKING_REPORT)
+    spark.createDataFrame([(elapsed,)], "elapsed_seconds double").coalesce(1).write.mode("overwrite").json(f"{out}/timing")
+    return combined
 
 
 def report_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 50) -> DataFrame:
