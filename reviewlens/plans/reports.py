@@ -66,13 +66,14 @@ def _long_rows(report: str, df: DataFrame) -> DataFrame:
 def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None, missing: str = IMPUTE) -> DataFrame:
     """Publish the ten rankings as CSV reports ``df_1`` .. ``df_10`` and return them in long form.
 
-    The prepared inputs are computed once and persisted for all ten, then the
-    reports are written by concurrent Spark jobs. A report whose write
+    The inputs (the review columns the rankings read, the prepared catalogue
+    and per-product review measures) are computed once and persisted for all
+    ten, then the reports are written by concurrent Spark jobs. A report whose write
     committed is kept and read back, so a rerun after a stop completes only
     the missing reports.
     """
     out = out_dir or job_dir(spark, f"run_rankings_{missing}", data_dir)
-    reviews = tables.reviews(spark, data_dir)
+    reviews = tables.reviews(spark, data_dir).select("reviewerID", "asin", "overall", "helpful").persist(StorageLevel.MEMORY_AND_DISK)
     catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False).persist(StorageLevel.MEMORY_AND_DISK)
     product_stats = rankings.product_review_stats(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _ranking_frames(reviews, product_stats, catalogue, missing)
@@ -85,13 +86,14 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         return report, path, frame.schema
 
     try:
+        reviews.count()
         catalogue.count()
         product_stats.count()
         with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
             written = list(pool.map(lambda item: publish(*item), REPORTS))
     finally:
-        catalogue.unpersist()
-        product_stats.unpersist()
+        for frame in (reviews, catalogue, product_stats):
+            frame.unpersist()
     published = [_long_rows(report, reports.read_report_csv(spark, path, schema)) for report, path, schema in written]
     result = published[0]
     for frame in published[1:]:
