@@ -71,3 +71,14 @@ def test_hot_products_get_salts_when_the_threshold_is_low(spark, sf_dir, monkeyp
     counts = product_review_stats(tables.reviews(spark, sf_dir)).select("asin", "reviews_count_product")
     hot = joins.hot_keys(counts, "asin", "reviews_count_product").collect()
     assert hot and all(r._salts >= 2 for r in hot)
+
+
+def test_spread_only_touches_narrow_scans(spark, sf_dir):
+    from reviewlens.operators.parallel import has_shuffle, spread
+    from reviewlens.sources import tables
+
+    scan = tables.reviews(spark, sf_dir).select("asin")
+    assert not has_shuffle(scan)
+    assert spread(scan, 64).rdd.getNumPartitions() == 64
+    grouped = scan.groupBy("asin").count()
+    assert has_shuffle(grouped) and spread(grouped, 64) is grouped
