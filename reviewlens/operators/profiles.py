@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import NO_BRAND, helpful_pos, helpful_rate
+from reviewlens.operators.joins import lookup_join
 from reviewlens.operators.rankings import product_review_stats
 
 
@@ -134,3 +135,38 @@ def rating_trend_by_year(reviews: DataFrame) -> DataFrame:
         (F.count_if(F.col("overall") > 3) / F.count(F.lit(1))).alias("positive_share"),
         F.avg(helpful_rate("helpful")).alias("helpful_rate_mean"),
     )
+
+
+def reviewer_brand_loyalty(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per reviewer of known-brand products: reviews, distinct brands, the most-reviewed brand
+    (ties to the smaller brand) and its share of the reviewer's reviews.
+
+    Reviews are counted per (reviewer, product) before the catalogue join, and
+    that join splits hot products over salts.
+    """
+    pairs = reviews.groupBy("reviewerID", "asin").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.groupBy("asin").agg(F.count(F.lit(1)).alias("count"))
+    products = catalogue.filter(F.col("brand") != F.lit(NO_BRAND)).select("asin", "brand")
+    per_brand = lookup_join(pairs, products, "asin", counts=counts).groupBy("reviewerID", "brand").agg(F.sum("n").alias("n"))
+    return per_brand.groupBy("reviewerID").agg(
+        F.sum("n").alias("review_count"),
+        F.count(F.lit(1)).alias("brand_count"),
+        F.min_by("brand", F.struct(-F.col("n"), F.col("brand"))).alias("top_brand"),
+        (F.max("n") / F.sum("n")).alias("top_brand_share"),
+    )
+
+
+def product_rating_changes(reviews: DataFrame) -> DataFrame:
+    """Per product with edited reviews: how ratings moved from each review's first to its latest version."""
+    versions = reviews.groupBy("reviewerID", "asin").agg(
+        F.count_distinct("unixReviewTime").alias("versions"),
+        F.min_by("overall", "unixReviewTime").alias("first_rating"),
+        F.max_by("overall", "unixReviewTime").alias("latest_rating"),
+    ).filter(F.col("versions") > 1)
+    return versions.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("edited_reviews"),
+        F.avg("first_rating").alias("first_rating_mean"),
+        F.avg("latest_rating").alias("latest_rating_mean"),
+        F.count_if(F.col("latest_rating") > F.col("first_rating")).alias("raised"),
+        F.count_if(F.col("latest_rating") < F.col("first_rating")).alias("lowered"),
+    )

@@ -60,6 +60,17 @@ def rating_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rating_trend_by_year(tables.reviews(spark, data_dir))
 
 
+def reviewer_brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: how concentrated their reviews are on one brand."""
+    catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
+    return profiles.reviewer_brand_loyalty(tables.reviews(spark, data_dir), catalogue)
+
+
+def product_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: whether edited reviews raised or lowered their ratings."""
+    return profiles.product_rating_changes(tables.reviews(spark, data_dir))
+
+
 # Oracle SQL (DuckDB dialect).
 
 BRAND_SCORECARD_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
@@ -123,3 +134,25 @@ SELECT CAST(year(to_timestamp(unixReviewTime)) AS INTEGER) AS year, count(*) AS
        count(*) FILTER (WHERE overall > 3) / count(*) AS positive_share, avg(helpful_rate) AS helpful_rate_mean
 FROM prepared_reviews GROUP BY ALL
 """
+
+REVIEWER_BRAND_LOYALTY_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
+per_brand AS (
+  SELECT r.reviewerID, c.brand, count(*) AS n
+  FROM reviews r JOIN catalogue c USING (asin) WHERE c.brand <> 'No Brand' GROUP BY ALL
+)
+SELECT reviewerID, sum(n) AS review_count, count(*) AS brand_count,
+       arg_min(brand, (-n, brand)) AS top_brand, max(n) / sum(n) AS top_brand_share
+FROM per_brand GROUP BY reviewerID
+"""
+
+PRODUCT_RATING_CHANGES_SQL = """
+WITH versions AS (
+  SELECT reviewerID, asin, count(DISTINCT unixReviewTime) AS versions,
+         arg_min(overall, unixReviewTime) AS first_rating, arg_max(overall, unixReviewTime) AS latest_rating
+  FROM reviews GROUP BY reviewerID, asin HAVING count(DISTINCT unixReviewTime) > 1
+)
+SELECT asin, count(*) AS edited_reviews, avg(first_rating) AS first_rating_mean, avg(latest_rating) AS latest_rating_mean,
+       count(*) FILTER (WHERE latest_rating > first_rating) AS raised,
+       count(*) FILTER (WHERE latest_rating < first_rating) AS lowered
+FROM versions GROUP BY asin
+"""
