@@ -10,9 +10,10 @@ unknown words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.columns import helpful_pos, helpful_rate
 from reviewlens.functions.text import (
     DEFAULT_TAG,
     EXTRA_STOP_WORDS,
@@ -156,3 +157,28 @@ def top_terms_per(counts: DataFrame, key: str, k: int = 100) -> DataFrame:
 def top_ngrams(tokens: DataFrame, n: int = 5, k: int = 100) -> DataFrame:
     """The ``k`` most common n-grams, ties to the smaller n-gram token by token."""
     return ngram_counts(tokens, n=n).orderBy(F.desc("ngram_count"), F.asc("ngram")).limit(k)
+
+
+# Upper bounds of review length bands, in cleaned tokens; the last band is open-ended.
+LENGTH_BAND_BOUNDS = [10, 25, 50, 100, 250]
+
+
+def length_band(n: Column) -> Column:
+    """Band label of a token count: '<10', '10-25', ..., '250+'."""
+    label = F.lit(f"{LENGTH_BAND_BOUNDS[-1]}+")
+    lows = [0] + LENGTH_BAND_BOUNDS[:-1]
+    for low, high in reversed(list(zip(lows, LENGTH_BAND_BOUNDS))):
+        label = F.when(n < high, F.lit(f"<{high}" if low == 0 else f"{low}-{high}")).otherwise(label)
+    return label
+
+
+def review_length_effect(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Per length band of cleaned review text: reviews, mean rating, mean helpful rate, share voted helpful."""
+    texts = spread(reviews).select("overall", "helpful", join_text("summary", "reviewText").alias("text"))
+    tokens = with_tokens(texts, "text", stop_words)
+    return tokens.groupBy(length_band(F.size("tokens")).alias("length_band")).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg("overall").alias("overall_mean"),
+        F.avg(helpful_rate("helpful")).alias("helpful_rate_mean"),
+        (F.count_if(helpful_pos("helpful") > 0) / F.count(F.lit(1))).alias("voted_share"),
+    )

@@ -249,6 +249,11 @@ GROUP BY token ORDER BY term_count DESC, term LIMIT 100
 """
 
 
+def review_length_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpfulness and rating of reviews by length band of their cleaned text."""
+    return text_mining.review_length_effect(tables.reviews(spark, data_dir), tables.stop_words(spark, data_dir))
+
+
 def tag_tokens_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part-of-speech tags from a context-sensitive tagger trained on the catalogue and review text.
 
@@ -272,3 +277,12 @@ def tag_tokens_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("review").alias("source"), "asin", "reviewerID", "unixReviewTime", "position", "token", "tag"
     )
     return cat_tags.unionByName(review_tags)
+
+REVIEW_LENGTH_EFFECT_SQL = "WITH" + REVIEW_TOKENS_FRAGMENT_SQL + """
+SELECT CASE WHEN len(tokens) < 10 THEN '<10' WHEN len(tokens) < 25 THEN '10-25' WHEN len(tokens) < 50 THEN '25-50'
+            WHEN len(tokens) < 100 THEN '50-100' WHEN len(tokens) < 250 THEN '100-250' ELSE '250+' END AS length_band,
+       count(*) AS review_count, avg(overall) AS overall_mean,
+       avg(CASE WHEN coalesce(helpful[2], 0) <> 0 THEN 100 * coalesce(helpful[1], 0) / helpful[2] ELSE 0.0 END) AS helpful_rate_mean,
+       count(*) FILTER (WHERE coalesce(helpful[1], 0) > 0) / count(*) AS voted_share
+FROM review_tokens GROUP BY ALL
+"""
