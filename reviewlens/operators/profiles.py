@@ -170,3 +170,38 @@ def product_rating_changes(reviews: DataFrame) -> DataFrame:
         F.count_if(F.col("latest_rating") > F.col("first_rating")).alias("raised"),
         F.count_if(F.col("latest_rating") < F.col("first_rating")).alias("lowered"),
     )
+
+
+# Separator between the levels of a category path.
+CATEGORY_SEPARATOR = " > "
+
+
+def product_categories(meta: DataFrame) -> DataFrame:
+    """(asin, level, category): every prefix of every category path of each distinct product."""
+    paths = meta.select("asin", F.explode("categories").alias("path")).filter(F.size("path") > 0)
+    prefixes = paths.select(
+        "asin",
+        F.posexplode(F.transform(F.sequence(F.lit(1), F.size("path")), lambda i: F.slice("path", 1, i))).alias("pos", "prefix"),
+    )
+    return prefixes.select(
+        "asin", (F.col("pos") + 1).cast("int").alias("level"), F.array_join("prefix", CATEGORY_SEPARATOR).alias("category")
+    ).distinct()
+
+
+def category_scorecard(reviews: DataFrame, meta: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per category path prefix: products, review rows, mean rating and review-weighted mean price.
+
+    A product counts once in each category it lies under; reviews are
+    aggregated per product before the product-grain joins.
+    """
+    stats = product_review_stats(reviews).select("asin", "reviews_count_product", "overall_sum")
+    products = product_categories(meta).join(catalogue.select("asin", "price"), "asin")
+    joined = products.join(stats, "asin", "left")
+    n = F.coalesce(F.col("reviews_count_product"), F.lit(0))
+    reviewed = F.sum(n)
+    return joined.groupBy("level", "category").agg(
+        F.count(F.lit(1)).alias("product_count"),
+        reviewed.alias("review_count"),
+        F.when(reviewed > 0, F.sum("overall_sum") / reviewed).alias("overall_mean"),
+        F.when(reviewed > 0, F.sum(F.col("price") * n) / reviewed).alias("price_mean"),
+    )

@@ -71,6 +71,13 @@ def product_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.product_rating_changes(tables.reviews(spark, data_dir))
 
 
+def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue category (every level of every path): products, reviews, rating and price."""
+    meta = tables.meta(spark, data_dir)
+    catalogue = prepare.prepare_catalogue(meta, text=False)
+    return profiles.category_scorecard(tables.reviews(spark, data_dir), meta, catalogue)
+
+
 # Oracle SQL (DuckDB dialect).
 
 BRAND_SCORECARD_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
@@ -156,3 +163,16 @@ SELECT asin, count(*) AS edited_reviews, avg(first_rating) AS first_rating_mean,
        count(*) FILTER (WHERE latest_rating < first_rating) AS lowered
 FROM versions GROUP BY asin
 """
+
+CATEGORY_SCORECARD_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
+paths AS (SELECT DISTINCT asin, unnest(categories) AS path FROM meta),
+prefixes AS (
+  SELECT DISTINCT asin, CAST(i AS INTEGER) AS level, array_to_string(path[1:i], ' > ') AS category
+  FROM (SELECT asin, path, unnest(range(1, len(path) + 1)) AS i FROM paths WHERE len(path) > 0)
+),
+stats AS (SELECT asin, count(*) AS n, sum(overall) AS overall_sum FROM reviews GROUP BY asin)
+SELECT p.level, p.category, count(*) AS product_count, CAST(coalesce(sum(s.n), 0) AS BIGINT) AS review_count,
+       sum(s.overall_sum) / sum(s.n) AS overall_mean, sum(c.price * s.n) / sum(s.n) AS price_mean
+FROM prefixes p JOIN catalogue c USING (asin) LEFT JOIN stats s USING (asin)
+GROUP BY p.level, p.category
+"""
