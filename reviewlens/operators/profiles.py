@@ -205,3 +205,27 @@ def category_scorecard(reviews: DataFrame, meta: DataFrame, catalogue: DataFrame
         F.when(reviewed > 0, F.sum("overall_sum") / reviewed).alias("overall_mean"),
         F.when(reviewed > 0, F.sum(F.col("price") * n) / reviewed).alias("price_mean"),
     )
+
+
+def related_product_reach(reviews: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per distinct product and kind of link (also_bought, also_viewed, bought_together):
+    linked products, how many of them are in the catalogue, and the review rows those carry.
+
+    A popular product is the target of many links, so the link-to-target
+    joins go through the skew-safe lookup.
+    """
+    links = (
+        meta.select("asin", F.explode("related").alias("kind", "targets"))
+        .select("asin", "kind", F.explode("targets").alias("target"))
+        .distinct()
+    )
+    known = meta.select(F.col("asin").alias("target")).distinct().withColumn("in_catalogue", F.lit(1))
+    counts = reviews.groupBy(F.col("asin").alias("target")).agg(F.count(F.lit(1)).alias("target_reviews"))
+    link_counts = links.groupBy("target").agg(F.count(F.lit(1)).alias("count"))
+    linked = lookup_join(links, known, "target", "left", counts=link_counts)
+    linked = lookup_join(linked, counts, "target", "left", counts=link_counts)
+    return linked.groupBy("asin", "kind").agg(
+        F.count(F.lit(1)).alias("linked_products"),
+        F.sum(F.coalesce("in_catalogue", F.lit(0))).cast("bigint").alias("linked_in_catalogue"),
+        F.sum(F.when(F.col("in_catalogue") == 1, F.coalesce("target_reviews", F.lit(0))).otherwise(0)).cast("bigint").alias("linked_reviews"),
+    )

@@ -78,6 +78,11 @@ def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.category_scorecard(tables.reviews(spark, data_dir), meta, catalogue)
 
 
+def related_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and link kind: linked products, those in the catalogue, and their review rows."""
+    return profiles.related_product_reach(tables.reviews(spark, data_dir), tables.meta(spark, data_dir))
+
+
 # Oracle SQL (DuckDB dialect).
 
 BRAND_SCORECARD_SQL = "WITH" + PREPARED_CATALOGUE_SQL + """,
@@ -176,3 +181,17 @@ SELECT p.level, p.category, count(*) AS product_count, CAST(coalesce(sum(s.n), 0
 FROM prefixes p JOIN catalogue c USING (asin) LEFT JOIN stats s USING (asin)
 GROUP BY p.level, p.category
 """
+
+RELATED_PRODUCT_REACH_SQL = """
+WITH links AS (
+  SELECT DISTINCT asin, kind, unnest(targets) AS target
+  FROM (SELECT asin, unnest(map_keys(related)) AS kind, unnest(map_values(related)) AS targets FROM meta WHERE related IS NOT NULL)
+),
+known AS (SELECT DISTINCT asin AS target FROM meta),
+counts AS (SELECT asin AS target, count(*) AS n FROM reviews GROUP BY asin)
+SELECT l.asin, l.kind, count(*) AS linked_products,
+       CAST(count(k.target) AS BIGINT) AS linked_in_catalogue,
+       CAST(coalesce(sum(CASE WHEN k.target IS NOT NULL THEN coalesce(c.n, 0) ELSE 0 END), 0) AS BIGINT) AS linked_reviews
+FROM links l LEFT JOIN known k ON k.target = l.target LEFT JOIN counts c ON c.target = l.target
+GROUP BY l.asin, l.kind
+"""
