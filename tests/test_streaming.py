@@ -76,3 +76,32 @@ def test_windowed_counts_add_up(spark, sf_dir, tmp_path):
     counts = jobs.streaming_windowed_review_counts(spark, sf_dir, str(tmp_path / "windows"))
     total = counts.groupBy().sum("reviews_count").first()[0]
     assert total == spark.read.parquet(f"{sf_dir}/reviews.parquet").count()
+
+
+def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_path):
+    import pyarrow as pa
+
+    from reviewlens import schemas
+
+    folder = tmp_path / "late"
+    (folder / "reviews.parquet").mkdir(parents=True)
+    day = 86400
+    types = {"helpful": pa.list_(pa.int64()), "overall": pa.float64(), "unixReviewTime": pa.int64()}
+    arrow_schema = pa.schema([(f.name, types.get(f.name, pa.string())) for f in schemas.REVIEWS.fields])
+
+    def write(part, rows):
+        # Made-up reviews: product, reviewer and day only.
+        cols = {f.name: [] for f in schemas.REVIEWS.fields}
+        for asin, who, t in rows:
+            for name in cols:
+                cols[name].append({"asin": asin, "reviewerID": who, "unixReviewTime": t, "overall": 5.0, "helpful": [0, 0]}.get(name))
+        pq.write_table(pa.table(cols, schema=arrow_schema), str(folder / "reviews.parquet" / f"part-{part}.parquet"))
+
+    write(0, [("P1", "u1", 1000 * day), ("P1", "u2", 1001 * day), ("P2", "u3", 1200 * day)])
+    out = str(tmp_path / "windows")
+    jobs.streaming_windowed_review_counts(spark, str(folder), out)
+    write(1, [("P1", "u4", 1002 * day), ("P2", "u5", 1205 * day)])
+    counts = jobs.streaming_windowed_review_counts(spark, str(folder), out)
+    got = {(r.asin, r.reviews_count) for r in counts.collect()}
+    assert ("P2", 2) in got
+    assert ("P1", 2) in got and ("P1", 3) not in got
