@@ -8,9 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reviewlens.operators import prepare, rankings
+from reviewlens.operators.views import report_view
 from reviewlens.operators.prepare import DROP, IMPUTE
 from reviewlens.plans.rankings import MOST_REVIEWED_BRANDS_DROP_SQL
 from reviewlens.session import job_dir
@@ -140,34 +141,19 @@ WORKSHEETS = [
     ("Best selling brands", "df_10"),
 ]
 
-REPORT_VIEW = StructType(
-    [
-        StructField("worksheet", StringType()),
-        StructField("item", StringType()),
-        StructField("sum_value_1", DoubleType()),
-        StructField("sum_value_2", DoubleType()),
-        StructField("record_count", LongType()),
-        StructField("sort_position", LongType()),
-    ]
-)
-
-
 def report_views(spark: SparkSession, data_dir: str, between: tuple[float, float] | None = None) -> DataFrame:
-    """The worksheets over the published reports: per item the SUM of each measure, the record count,
-    an optional range filter on the first sum, and the sort position by that sum (descending)."""
+    """The worksheets over the published reports: per item the SUM of each measure, the record
+    count, ATTR of the report name, an optional range filter on the first sum, and the sort
+    position by that sum (descending).
+
+    Each worksheet reads one report (at most 100 rows), so its ordering window is bounded.
+    """
     published = run_rankings(spark, data_dir)
     views = []
     for sheet, report in WORKSHEETS:
         rows = published.filter(F.col("report") == report)
-        view = rows.groupBy("item").agg(
-            F.sum("value_1").alias("sum_value_1"),
-            F.sum("value_2").alias("sum_value_2"),
-            F.count(F.lit(1)).alias("record_count"),
-        )
-        if between is not None:
-            view = view.filter(F.col("sum_value_1").between(*between))
-        order = Window.orderBy(F.desc("sum_value_1"), F.asc("item"))
-        views.append(view.select(F.lit(sheet).alias("worksheet"), "*", F.row_number().over(order).cast("long").alias("sort_position")))
+        view = report_view(rows, "item", ["value_1", "value_2"], attrs=["report"], between=between)
+        views.append(view.select(F.lit(sheet).alias("worksheet"), "*"))
     result = views[0]
     for v in views[1:]:
         result = result.unionByName(v)

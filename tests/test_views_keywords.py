@@ -32,3 +32,17 @@ def test_segment_keywords_match_a_brute_force_count(spark, sf_dir):
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     got = [tuple(r) for r in text.keywords_of(spark, sf_dir, members).collect()]
     assert got == expected
+
+
+def test_report_view_sums_counts_attributes_and_filters(spark):
+    # Made-up report rows: one item appears twice.
+    rows = spark.createDataFrame(
+        [("a", 1.0, "x"), ("a", 2.0, "x"), ("b", 5.0, "y"), ("c", 0.5, "z")], "item string, v double, tag string"
+    )
+    from reviewlens.operators.views import report_view
+
+    got = [tuple(r) for r in report_view(rows, "item", ["v"], attrs=["tag"]).orderBy("sort_position").collect()]
+    assert got == [("b", 5.0, 1, "y", 1), ("a", 3.0, 2, "x", 2), ("c", 0.5, 1, "z", 3)]
+    mixed = spark.createDataFrame([("a", 1.0, "x"), ("a", 1.0, "w")], "item string, v double, tag string")
+    assert report_view(mixed, "item", ["v"], attrs=["tag"]).first().attr_tag is None
+    assert [r.item for r in report_view(rows, "item", ["v"], between=(1.0, 4.0)).collect()] == ["a"]
