@@ -61,6 +61,9 @@ def test_run_rankings_matches_rankings_and_resumes(spark, sf_dir, tmp_path):
     stats = rankings.product_review_stats(tables.reviews(spark, sf_dir))
     reports.write_report_csv(rankings.most_reviewed_products(tables.reviews(spark, sf_dir), 3), f"{out}/df_1")
     result = report_jobs.run_rankings(spark, sf_dir, out)
+    from reviewlens.schemas import RANKING_REPORT
+
+    assert [(f.name, f.dataType) for f in result.schema.fields] == [(f.name, f.dataType) for f in RANKING_REPORT.fields]
     df1 = result.filter("report = 'df_1'").orderBy("position").collect()
     assert len(df1) == 3
     expected = ranking_jobs.priciest_brands(spark, sf_dir).collect()
