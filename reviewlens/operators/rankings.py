@@ -73,9 +73,13 @@ def brand_review_stats(product_stats: DataFrame, catalogue: DataFrame, missing:
 
 
 def reviewer_helpfulness(reviews: DataFrame, digits: int | None = None) -> DataFrame:
-    """Per reviewer: mean helpful rate (unvoted rows count 0.0), helpful votes, voted rows."""
+    """Per reviewer: review rows, mean helpful rate (unvoted rows count 0.0), helpful votes, voted rows.
+
+    ``digits`` rounds each review's rate before averaging (the drop policy uses 2).
+    """
     pos = helpful_pos("helpful")
     return reviews.groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("reviews_count_reviewer"),
         F.avg(helpful_rate("helpful", digits)).alias("helpful_rate_mean"),
         F.sum(pos).alias("helpful_pos_sum"),
         F.count_if(pos != 0).alias("voted_rows"),
@@ -84,11 +88,23 @@ def reviewer_helpfulness(reviews: DataFrame, digits: int | None = None) -> DataF
 
 def most_reviewed_products(reviews: DataFrame, k: int | None = 100) -> DataFrame:
     counts = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews_count_product"))
+    return top_products_by_reviews(counts, k)
+
+
+def top_products_by_reviews(product_stats: DataFrame, k: int | None = 100) -> DataFrame:
+    """Products by review rows, from per-product measures."""
+    counts = product_stats.select("asin", "reviews_count_product")
     return top_k(counts, [F.desc("reviews_count_product"), F.asc("asin")], k)
 
 
 def most_active_reviewers(reviews: DataFrame, k: int | None = 100) -> DataFrame:
     counts = reviews.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("reviews_count_reviewer"))
+    return top_reviewers_by_reviews(counts, k)
+
+
+def top_reviewers_by_reviews(reviewer_stats: DataFrame, k: int | None = 100) -> DataFrame:
+    """Reviewers by review rows, from per-reviewer measures."""
+    counts = reviewer_stats.select("reviewerID", "reviews_count_reviewer")
     return top_k(counts, [F.desc("reviews_count_reviewer"), F.asc("reviewerID")], k)
 
 
@@ -124,7 +140,12 @@ def best_rated_brands(product_stats: DataFrame, catalogue: DataFrame, k: int | N
 
 def _helpful_reviewers(reviews: DataFrame, k: int | None, missing: str, descending: bool) -> DataFrame:
     digits = 2 if check_policy(missing) == DROP else None
-    voted = reviewer_helpfulness(reviews, digits).filter(F.col("voted_rows") > 0)
+    return helpful_ranking(reviewer_helpfulness(reviews, digits), k, descending)
+
+
+def helpful_ranking(reviewer_stats: DataFrame, k: int | None = 100, descending: bool = True) -> DataFrame:
+    """Voted reviewers by mean helpful rate, then helpful votes, from per-reviewer measures."""
+    voted = reviewer_stats.filter(F.col("voted_rows") > 0)
     direction = F.desc if descending else F.asc
     order = [direction(mean_key("helpful_rate_mean")), direction("helpful_pos_sum"), F.asc("reviewerID")]
     return top_k(voted.select("reviewerID", "helpful_rate_mean", "helpful_pos_sum"), order, k)

@@ -35,17 +35,17 @@ REPORTS = [
 ]
 
 
-def _ranking_frames(reviews: DataFrame, product_stats: DataFrame, catalogue: DataFrame, missing: str) -> dict:
-    """The ten rankings as lazy frames over shared, persisted inputs."""
+def _ranking_frames(product_stats: DataFrame, reviewer_stats: DataFrame, catalogue: DataFrame, missing: str) -> dict:
+    """The ten rankings as lazy frames over shared, persisted aggregates."""
     return {
-        "most_reviewed_products": lambda: rankings.most_reviewed_products(reviews),
-        "most_active_reviewers": lambda: rankings.most_active_reviewers(reviews),
+        "most_reviewed_products": lambda: rankings.top_products_by_reviews(product_stats),
+        "most_active_reviewers": lambda: rankings.top_reviewers_by_reviews(reviewer_stats),
         "most_reviewed_brands": lambda: rankings.most_reviewed_brands(product_stats, catalogue, missing=missing),
         "priciest_brands": lambda: rankings.priciest_brands(product_stats, catalogue, missing=missing),
         "best_rated_products": lambda: rankings.best_rated_products(product_stats, missing=missing),
         "best_rated_brands": lambda: rankings.best_rated_brands(product_stats, catalogue, missing=missing),
-        "most_helpful_reviewers": lambda: rankings.most_helpful_reviewers(reviews, missing=missing),
-        "least_helpful_reviewers": lambda: rankings.least_helpful_reviewers(reviews, missing=missing),
+        "most_helpful_reviewers": lambda: rankings.helpful_ranking(reviewer_stats, descending=True),
+        "least_helpful_reviewers": lambda: rankings.helpful_ranking(reviewer_stats, descending=False),
         "best_selling_products": lambda: rankings.best_selling_products(catalogue, missing=missing),
         "best_selling_brands": lambda: rankings.best_selling_brands(catalogue, missing=missing),
     }
@@ -67,17 +67,20 @@ def _long_rows(report: str, df: DataFrame) -> DataFrame:
 def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None, missing: str = IMPUTE) -> DataFrame:
     """Publish the ten rankings as CSV reports ``df_1`` .. ``df_10`` and return them in long form.
 
-    The inputs (the review columns the rankings read, the prepared catalogue
-    and per-product review measures) are computed once and persisted for all
-    ten, then the reports are written by concurrent Spark jobs. A report whose write
+    The inputs (the prepared catalogue and the per-product and per-reviewer
+    review measures) are computed once and persisted for all ten; no
+    review-level rows are cached. The reports are then written by concurrent
+    Spark jobs. A report whose write
     committed is kept and read back, so a rerun after a stop completes only
     the missing reports.
     """
     out = out_dir or job_dir(spark, f"run_rankings_{missing}", data_dir)
-    reviews = tables.reviews(spark, data_dir).select("reviewerID", "asin", "overall", "helpful").persist(StorageLevel.MEMORY_AND_DISK)
+    reviews = tables.reviews(spark, data_dir)
+    digits = 2 if missing == DROP else None
     catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False).persist(StorageLevel.MEMORY_AND_DISK)
     product_stats = rankings.product_review_stats(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    frames = _ranking_frames(reviews, product_stats, catalogue, missing)
+    reviewer_stats = rankings.reviewer_helpfulness(reviews, digits).persist(StorageLevel.MEMORY_AND_DISK)
+    frames = _ranking_frames(product_stats, reviewer_stats, catalogue, missing)
 
     def publish(report: str, name: str) -> tuple[str, str, StructType]:
         path = f"{out}/{report}"
@@ -87,13 +90,12 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         return report, path, frame.schema
 
     try:
-        reviews.count()
-        catalogue.count()
-        product_stats.count()
+        for frame in (catalogue, product_stats, reviewer_stats):
+            frame.count()
         with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
             written = list(pool.map(lambda item: publish(*item), REPORTS))
     finally:
-        for frame in (reviews, catalogue, product_stats):
+        for frame in (catalogue, product_stats, reviewer_stats):
             frame.unpersist()
     published = [_long_rows(report, reports.read_report_csv(spark, path, schema)) for report, path, schema in written]
     result = published[0]
