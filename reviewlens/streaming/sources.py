@@ -37,13 +37,22 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
-def append_batches(table, prepare: Callable[[DataFrame], DataFrame] | None = None):
+# Micro-batches between compactions of a merge-on-read result table.
+COMPACT_EVERY = 50
+
+
+def append_batches(table, prepare: Callable[[DataFrame], DataFrame] | None = None, compact_every: int | None = None):
     """A foreachBatch function appending each micro-batch to a merge-on-read table.
 
     A batch replayed after a restart carries the same id and is appended once.
+    Every ``compact_every`` batches the log is folded into a new base, so a
+    long-running stream's reads stay bounded by the table, not its history.
     """
+    every = COMPACT_EVERY if compact_every is None else compact_every
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.append(prepare(batch) if prepare else batch, batch_id)
+        if every and (batch_id + 1) % every == 0:
+            table.compact()
 
     return apply
