@@ -29,6 +29,7 @@ JOB_MODULES = [
 
 
 def find_job(name: str):
+    """The job function called ``name`` in the job modules."""
     for module_name in JOB_MODULES:
         job = getattr(importlib.import_module(module_name), name, None)
         if callable(job) and not name.startswith("_"):
@@ -37,6 +38,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m reviewlens", description="Run one review-analytics job.")
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -35,10 +35,12 @@ def join_text(*cols: str | Column) -> Column:
 
 
 def strip_markup(c: Column) -> Column:
+    """Delete markup tags, leaving no space: ``x<br>y`` becomes ``xy``."""
     return F.regexp_replace(c, MARKUP_PATTERN, "")
 
 
 def strip_punctuation(c: Column) -> Column:
+    """Delete the 32 ASCII punctuation characters; other marks stay."""
     return F.regexp_replace(c, PUNCTUATION_PATTERN, "")
 
 

@@ -20,10 +20,12 @@ SHUFFLE = re.compile(r"(?<!Broadcast)Exchange ")
 
 
 def has_shuffle(df: DataFrame) -> bool:
+    """True when the physical plan of ``df`` contains a shuffle exchange."""
     return bool(SHUFFLE.search(df._jdf.queryExecution().executedPlan().toString()))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` (default parallelism) when a narrow scan yields fewer."""
     if df.isStreaming or has_shuffle(df):
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism

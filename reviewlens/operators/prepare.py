@@ -46,6 +46,7 @@ TEXT_COLUMNS = ["title", "description"]
 
 
 def check_policy(missing: str) -> str:
+    """Validate a missing-value policy name."""
     if missing not in POLICIES:
         raise ValueError(f"missing must be one of {POLICIES}, got {missing!r}")
     return missing
@@ -168,6 +169,7 @@ def drop_policy_catalogue(meta: DataFrame, text: bool = True) -> DataFrame:
 
 
 def prepared_catalogue(meta: DataFrame, missing: str = IMPUTE, text: bool = True) -> DataFrame:
+    """The catalogue as the given missing-value policy prepares it."""
     return prepare_catalogue(meta, text) if check_policy(missing) == IMPUTE else drop_policy_catalogue(meta, text)
 
 

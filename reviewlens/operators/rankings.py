@@ -87,6 +87,7 @@ def reviewer_helpfulness(reviews: DataFrame, digits: int | None = None) -> DataF
 
 
 def most_reviewed_products(reviews: DataFrame, k: int | None = 100) -> DataFrame:
+    """The ``k`` asins with the most review rows, ties to the smaller asin."""
     counts = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews_count_product"))
     return top_products_by_reviews(counts, k)
 
@@ -98,6 +99,7 @@ def top_products_by_reviews(product_stats: DataFrame, k: int | None = 100) -> Da
 
 
 def most_active_reviewers(reviews: DataFrame, k: int | None = 100) -> DataFrame:
+    """The ``k`` reviewers with the most review rows, ties to the smaller reviewerID."""
     counts = reviews.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("reviews_count_reviewer"))
     return top_reviewers_by_reviews(counts, k)
 
@@ -109,11 +111,13 @@ def top_reviewers_by_reviews(reviewer_stats: DataFrame, k: int | None = 100) ->
 
 
 def most_reviewed_brands(product_stats: DataFrame, catalogue: DataFrame, k: int | None = 50, missing: str = IMPUTE) -> DataFrame:
+    """The ``k`` known brands with the most review rows of their products."""
     stats = brand_review_stats(product_stats, catalogue, missing).select("brand", "reviews_count_brand")
     return top_k(stats, [F.desc("reviews_count_brand"), F.asc("brand")], k)
 
 
 def priciest_brands(product_stats: DataFrame, catalogue: DataFrame, k: int | None = 50, missing: str = IMPUTE) -> DataFrame:
+    """The ``k`` known brands by review-weighted mean price, descending; rounded to cents under drop."""
     stats = brand_review_stats(product_stats, catalogue, missing, priced_only=(missing == DROP))
     ranked = top_k(stats, [F.desc(mean_key("price_mean")), F.asc("brand")], k)
     if missing == DROP:
@@ -122,6 +126,7 @@ def priciest_brands(product_stats: DataFrame, catalogue: DataFrame, k: int | Non
 
 
 def best_rated_products(product_stats: DataFrame, k: int | None = 100, missing: str = IMPUTE) -> DataFrame:
+    """The ``k`` products by mean rating, then review rows; the mean is rounded to 2 places under drop."""
     mean = F.col("overall_sum") / F.col("reviews_count_product")
     if check_policy(missing) == DROP:
         mean = round_half_up(mean, 2)
@@ -130,6 +135,7 @@ def best_rated_products(product_stats: DataFrame, k: int | None = 100, missing:
 
 
 def best_rated_brands(product_stats: DataFrame, catalogue: DataFrame, k: int | None = 100, missing: str = IMPUTE) -> DataFrame:
+    """The ``k`` known brands by mean rating over their reviews, then review rows."""
     stats = brand_review_stats(product_stats, catalogue, missing)
     mean = F.col("overall_mean_brand")
     if missing == DROP:

@@ -78,6 +78,7 @@ def lexicon_tagged(rows: DataFrame, lexicon: DataFrame, keys: list[str]) -> Data
 
 @dataclass
 class TaggerModel:
+    """Tag set, tag-transition log probabilities and word-shape emission scores."""
     tags: list[str]
     log_transition: np.ndarray  # (len(tags) + 1) x len(tags); the last row is the start state
     shape_log_emission: dict  # shape key -> array of log P(shape | tag)-like scores over tags

@@ -36,6 +36,7 @@ def most_reviewed_brands(spark: SparkSession, data_dir: str, missing: str = IMPU
 
 
 def most_reviewed_brands_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-reviewed brands under the drop policy."""
     return most_reviewed_brands(spark, data_dir, DROP)
 
 
@@ -45,6 +46,7 @@ def priciest_brands(spark: SparkSession, data_dir: str, missing: str = IMPUTE) -
 
 
 def priciest_brands_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priciest brands under the drop policy."""
     return priciest_brands(spark, data_dir, DROP)
 
 
@@ -55,6 +57,7 @@ def best_rated_products(spark: SparkSession, data_dir: str, missing: str = IMPUT
 
 
 def best_rated_products_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated products under the drop policy."""
     return best_rated_products(spark, data_dir, DROP)
 
 
@@ -64,6 +67,7 @@ def best_rated_brands(spark: SparkSession, data_dir: str, missing: str = IMPUTE)
 
 
 def best_rated_brands_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated brands under the drop policy."""
     return best_rated_brands(spark, data_dir, DROP)
 
 
@@ -73,6 +77,7 @@ def most_helpful_reviewers(spark: SparkSession, data_dir: str, missing: str = IM
 
 
 def most_helpful_reviewers_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most helpful reviewers under the drop policy."""
     return most_helpful_reviewers(spark, data_dir, DROP)
 
 
@@ -82,6 +87,7 @@ def least_helpful_reviewers(spark: SparkSession, data_dir: str, missing: str = I
 
 
 def least_helpful_reviewers_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least helpful reviewers under the drop policy."""
     return least_helpful_reviewers(spark, data_dir, DROP)
 
 
@@ -92,6 +98,7 @@ def best_selling_products(spark: SparkSession, data_dir: str, missing: str = IMP
 
 
 def best_selling_products_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-selling products under the drop policy."""
     return best_selling_products(spark, data_dir, DROP)
 
 
@@ -102,6 +109,7 @@ def best_selling_brands(spark: SparkSession, data_dir: str, missing: str = IMPUT
 
 
 def best_selling_brands_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-selling brands under the drop policy."""
     return best_selling_brands(spark, data_dir, DROP)
 
 

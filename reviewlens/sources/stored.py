@@ -18,6 +18,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -28,6 +29,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []

@@ -8,6 +8,7 @@ from reviewlens import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -17,20 +18,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``reviews`` table of ``data_dir``."""
     return read_table(spark, data_dir, "reviews")
 
 
 def meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``meta`` table of ``data_dir``."""
     return read_table(spark, data_dir, "meta")
 
 
 def catalogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``catalogue_lines`` table of ``data_dir``."""
     return read_table(spark, data_dir, "catalogue_lines")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``lexicon`` table of ``data_dir``."""
     return read_table(spark, data_dir, "lexicon")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``stop_words`` table of ``data_dir``."""
     return read_table(spark, data_dir, "stop_words")
