@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m reviewlens JOB DATA_DIR [--out PATH] [--show N] [--master URL]
+    python -m reviewlens JOB DATA_DIR [--set NAME=VALUE ...] [--out PATH] [--show N] [--master URL]
 
 JOB is a job name from ``reviewlens.plans`` or ``reviewlens.streaming.jobs``
 (for example ``most_reviewed_brands`` or ``correlation_study``). The result is
 written as Parquet to ``--out`` or printed (``--show`` rows, default 20).
+``--set`` gives a job's further arguments, such as ``--set out_dir=/data/run1``
+to resume a run or name where a loader writes, or ``--set asin=B000000001``.
 """
 
 from __future__ import annotations
@@ -45,9 +47,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the environment's")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a further argument of the job; may be repeated")
     args = parser.parse_args(argv)
+    options = dict(pair.split("=", 1) for pair in args.set)
     spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.data_dir)
+    result = find_job(args.job)(spark, args.data_dir, **{k: int(v) if v.isdecimal() and k != "asin" else v for k, v in options.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

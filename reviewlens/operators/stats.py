@@ -79,11 +79,14 @@ def _moments(df: DataFrame, cols: list[str]) -> dict:
     Both passes are plain sums, combined map-side.
     """
     values = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
-    means = values.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(cols))]).first().asDict()
+    first = [g(f"x{i}").alias(f"{n}{i}") for i in range(len(cols)) for n, g in (("m", F.avg), ("lo", F.min), ("hi", F.max))]
+    means = values.agg(*first).first().asDict()
     dev = [F.col(f"x{i}") - F.lit(means[f"m{i}"]) for i in range(len(cols))]
     sums = [F.sum(dev[i] * dev[i]).alias(f"v{i}") for i in range(len(cols))]
     sums += [F.sum(dev[i] * dev[j]).alias(f"c{i}_{j}") for i, j in combinations(range(len(cols)), 2)]
-    return values.agg(*sums).first().asDict()
+    found = values.agg(*sums).first().asDict()
+    # The mean of equal values can be off by a rounding error: they have no variance all the same.
+    return found | {f"v{i}": 0.0 for i in range(len(cols)) if means[f"lo{i}"] == means[f"hi{i}"]}
 
 
 def correlation_rows(df: DataFrame, cols: list[str], pairs: list[tuple[str, str]] | None = None) -> list[tuple[str, str, float | None]]:
@@ -113,13 +116,14 @@ def average_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
     ).select("p.f", "p.v")
     counts = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = with_running_total(counts, ["f", "v"], "cnt", "before").select(
-        "f", "v", (F.col("before") - F.col("f") * F.lit(total) + (F.col("cnt") + 1) / 2.0).alias("rank")
+        "f", "v", "cnt", (F.col("before") - F.col("f") * F.lit(total) + (F.col("cnt") + 1) / 2.0).alias("rank")
     ).persist()
     out = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     all_small = is_small(ranked)
     for i, c in enumerate(cols):
-        table = ranked.filter(F.col("f") == i).select(F.col("v").alias(c), F.col("rank").alias(f"_r{i}"))
-        out = out.join(F.broadcast(table), c) if all_small else lookup_join(out, table, c, "inner")
+        table = ranked.filter(F.col("f") == i).select(F.col("v").alias(c), F.col("rank").alias(f"_r{i}"), "cnt")
+        sizes = table.select(c, "cnt")
+        out = out.join(F.broadcast(table.drop("cnt")), c) if all_small else lookup_join(out, table.drop("cnt"), c, "inner", counts=sizes, count_col="cnt")
     return out.select(*[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
 
 

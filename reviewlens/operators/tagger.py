@@ -9,7 +9,7 @@ decoded with the Viterbi algorithm.
 Training is Spark work: tokens are exploded, tagged by a lexicon join
 (broadcast when its size is checked), regrouped per row, and counted with
 aggregations. The model is small (tags squared transitions, and word shapes
-seen at least ``MIN_SHAPE_COUNT`` times), so it travels to the tasks with the
+of at most three letters), so it travels to the tasks with the
 decoding function; decoding runs per row in Arrow batches.
 """
 
@@ -24,14 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from reviewlens.functions.text import DEFAULT_TAG
-from reviewlens.operators.joins import bounded_rows, lookup_join
+from reviewlens.operators.joins import lookup_join
 from reviewlens.session import ship_package
 
 START = "<s>"
-# Shapes seen fewer times than this are left to shorter suffixes.
-MIN_SHAPE_COUNT = 3
-# Largest number of (shape, tag) entries a model may carry to the tasks.
-MAX_SHAPE_ROWS = 500_000
+# Tokens that the next shorter suffix counts for in a shape's tag distribution.
+SUFFIX_WEIGHT = 2.0
 SUFFIX_LENGTHS = (3, 2, 1, 0)
 
 
@@ -146,10 +144,7 @@ def train_tagger(tagged: DataFrame) -> TaggerModel:
         .groupBy("shape", "tag")
         .count()
     )
-    totals = shapes.groupBy("shape").agg(F.sum("count").alias("n")).filter(F.col("n") >= MIN_SHAPE_COUNT)
-    shape_rows = bounded_rows(shapes.join(totals, "shape"), MAX_SHAPE_ROWS)
-    if shape_rows is None:
-        raise ValueError("too many word shapes for one model; raise MIN_SHAPE_COUNT")
+    shape_rows = shapes.collect()  # bounded by the alphabet: a case class and at most three letters
     tags = sorted({r["cur"] for r in transitions} | {r["tag"] for r in shape_rows} | {DEFAULT_TAG})
     index = {tag: i for i, tag in enumerate(tags)}
     t = len(tags)
@@ -165,9 +160,14 @@ def train_tagger(tagged: DataFrame) -> TaggerModel:
         if r["shape"].split("|")[1] == "0":
             tag_totals[index[r["tag"]]] += r["count"]
     prior = tag_totals / tag_totals.sum()
-    # Emission score of a shape for a tag: log P(tag | shape) - log P(tag), with
-    # P(tag | shape) smoothed toward the prior so unseen tags score near zero.
-    emissions = {k: np.log((v + prior) / (v.sum() + 1.0)) - np.log(prior) for k, v in by_shape.items()}
+    # P(tag | shape), each suffix smoothed toward the next shorter one and the empty one toward the prior. The
+    # emission score is its log less log P(tag).
+    smoothed: dict[str, np.ndarray] = {}
+    for shape in sorted(by_shape, key=lambda x: int(x.split("|", 2)[1])):
+        case, length, suffix = shape.split("|", 2)
+        above = smoothed.get(f"{case}|{int(length) - 1}|{suffix[1:]}", prior)
+        smoothed[shape] = (by_shape[shape] + SUFFIX_WEIGHT * above) / (by_shape[shape].sum() + SUFFIX_WEIGHT)
+    emissions = {shape: np.log(p) - np.log(prior) for shape, p in smoothed.items()}
     return TaggerModel(tags, log_transition, emissions)
 
 

@@ -18,10 +18,12 @@ def report_view(
     attrs: list[str] | None = None,
     sort: str | None = None,
     between: tuple[float, float] | None = None,
+    descending: bool = True,
 ) -> DataFrame:
     """Per ``dim`` value: SUM of each measure (``sum_<m>``), the record count, ATTR of each of
     ``attrs`` (``attr_<a>``), an optional range filter on the sort sum, and ``sort_position``
-    by that sum descending (ties by ``dim``). ``sort`` defaults to the first measure.
+    by that sum, largest first unless told otherwise (ties by ``dim``). ``sort`` defaults to the
+    first measure.
     """
     aggs = [F.sum(m).alias(f"sum_{m}") for m in measures] + [F.count(F.lit(1)).alias("record_count")]
     aggs += [attr(a).alias(f"attr_{a}") for a in attrs or []]
@@ -29,5 +31,5 @@ def report_view(
     key = f"sum_{sort or measures[0]}"
     if between is not None:
         view = view.filter(F.col(key).between(*between))
-    order = Window.orderBy(F.desc(key), F.asc(dim))
+    order = Window.orderBy(F.desc(key) if descending else F.asc(key), F.asc(dim))
     return view.withColumn("sort_position", F.row_number().over(order).cast("long"))

@@ -129,32 +129,33 @@ def report_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     return reports.read_report_csv(spark, f"{out}/report", schema)
 
 
-# Each dashboard worksheet: the report it reads, its dimension, and its measures.
+# Each dashboard worksheet: its title, the report it reads, and the measure that sorts it, largest first or not.
 WORKSHEETS = [
-    ("Most reviewed products", "df_1"),
-    ("Most active reviewers", "df_2"),
-    ("Most reviewed brands", "df_3"),
-    ("Priciest brands", "df_4"),
-    ("Best rated products", "df_5"),
-    ("Best rated brands", "df_6"),
-    ("Most helpful reviewers", "df_7"),
-    ("Least helpful reviewers", "df_8"),
-    ("Best selling products", "df_9"),
-    ("Best selling brands", "df_10"),
+    ("Most reviewed products", "df_1", "value_1", True),
+    ("Most active reviewers", "df_2", "value_1", True),
+    ("Most reviewed brands", "df_3", "value_1", True),
+    ("Priciest brands", "df_4", "value_1", True),
+    ("Best rated products", "df_5", "value_2", True),
+    ("Best rated brands", "df_6", "value_1", True),
+    ("Most helpful reviewers", "df_7", "value_2", True),
+    ("Least helpful reviewers", "df_8", "value_1", False),
+    ("Best selling products", "df_9", "value_1", False),
+    ("Best selling brands", "df_10", "value_1", False),
 ]
 
+
 def report_views(spark: SparkSession, data_dir: str, between: tuple[float, float] | None = None) -> DataFrame:
     """The worksheets over the published reports: per item the SUM of each measure, the record
-    count, ATTR of the report name, an optional range filter on the first sum, and the sort
-    position by that sum (descending).
+    count, ATTR of the report name, an optional range filter on the sum that sorts the sheet, and
+    the position in the sheet's own order.
 
     Each worksheet reads one report (at most 100 rows), so its ordering window is bounded.
     """
     published = run_rankings(spark, data_dir)
     views = []
-    for sheet, report in WORKSHEETS:
+    for sheet, report, sort, descending in WORKSHEETS:
         rows = published.filter(F.col("report") == report)
-        view = report_view(rows, "item", ["value_1", "value_2"], attrs=["report"], between=between)
+        view = report_view(rows, "item", ["value_1", "value_2"], attrs=["report"], sort=sort, between=between, descending=descending)
         views.append(view.select(F.lit(sheet).alias("worksheet"), "*"))
     result = views[0]
     for v in views[1:]:

@@ -9,13 +9,25 @@ declared schemas and are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
-# A JSON object starts with '{' after optional white space.
-OBJECT_PATTERN = r"^\s*\{"
+
+
+def _one_object(line: str, schema: StructType) -> Column:
+    """Whether a line holds one JSON object and nothing else, with strings where the schema has strings.
+
+    Between brackets, text after the object breaks the syntax, and a second object makes a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(listed, path, "variant"))
+    fits = F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & kind("$[1]").isNull()
+    for field in schema.fields:
+        if isinstance(field.dataType, StringType):
+            fits = fits & F.coalesce(kind(f"$[0].{field.name}"), F.lit("VOID")).isin("STRING", "VOID")
+    return fits
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -25,11 +37,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         F.col("value").alias("_line"),
         F.from_json("value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("_doc"),
     )
-    bad = (
-        ~F.regexp_like(F.col("_line"), F.lit(OBJECT_PATTERN))
-        | F.col("_doc").isNull()
-        | F.col(f"_doc.{CORRUPT}").isNotNull()
-    )
+    bad = ~_one_object("_line", schema) | F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
     return parsed.select(
         *[F.when(~bad, F.col(f"_doc.{f.name}")).alias(f.name) for f in schema.fields],
         F.when(bad, F.col("_line")).alias(CORRUPT),
@@ -38,12 +46,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def load_collection(spark: SparkSession, path: str, schema: StructType, out_path: str, quarantine_path: str) -> DataFrame:
     """Write the typed rows of an export as Parquet and bad lines to a quarantine; return the rows."""
-    parsed = parse_json_lines(spark.read.text(path), schema).persist()
-    try:
-        parsed.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line")).write.mode("overwrite").parquet(quarantine_path)
-        parsed.filter(F.col(CORRUPT).isNull()).drop(CORRUPT).write.mode("overwrite").parquet(out_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_json_lines(spark.read.text(path), schema)
+    parsed.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line")).write.mode("overwrite").parquet(quarantine_path)
+    parsed.filter(F.col(CORRUPT).isNull()).drop(CORRUPT).write.mode("overwrite").parquet(out_path)
     return spark.read.schema(schema).parquet(out_path)
 
 

@@ -13,14 +13,18 @@ def test_report_views_summarise_the_published_reports(spark, sf_dir):
     by_report = {}
     for r in published:
         by_report.setdefault(r.report, {})[r.item] = r
-    sheets = dict(reports.WORKSHEETS)
+    sheets = {sheet: report for sheet, report, _, _ in reports.WORKSHEETS}
     for v in views:
         row = by_report[sheets[v.worksheet]][v.item]
         assert v.record_count == 1 and v.sum_value_1 == row.value_1 and v.sum_value_2 == row.value_2
-    for sheet in sheets:
+    for sheet, _, sort, descending in reports.WORKSHEETS:
         ordered = sorted((v for v in views if v.worksheet == sheet), key=lambda v: v.sort_position)
         assert [v.sort_position for v in ordered] == list(range(1, len(ordered) + 1))
-        assert all(a.sum_value_1 >= b.sum_value_1 for a, b in zip(ordered, ordered[1:]))
+        sums = [v[f"sum_{sort}"] for v in ordered]
+        assert sums == sorted(sums, reverse=descending)
+    firsts = {v.worksheet: v for v in views if v.sort_position == 1}
+    selling = [v.sum_value_1 for v in views if v.worksheet == "Best selling products"]
+    assert firsts["Best selling products"].sum_value_1 == min(selling)
 
 
 def test_segment_keywords_match_a_brute_force_count(spark, sf_dir):
