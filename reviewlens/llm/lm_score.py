@@ -16,8 +16,8 @@ from reviewlens.llm.toxicity import batches_of
 from reviewlens.llm.words import mix, split_words
 from reviewlens.session import ship_package
 
-CLASSES = 48  # of words, by their endings; the last one is the end of a text
-BUCKETS = 1 << 14  # hashed contexts of each kind
+CLASSES = 32  # of words, by their endings; the last one is the end of a text
+BUCKETS = 1 << 13  # hashed contexts of each kind
 KINDS = 3  # the word before, the two words before, and the one before the last (a skip)
 FIT_ROWS = 3_000  # training texts that the class model learns from
 PARTS, ROUNDS = 6, 3  # tasks that learn side by side, and how often their weights are brought together
@@ -104,6 +104,7 @@ def fit_classes(texts: DataFrame) -> ClassModel:
             total[rows] += np.frombuffer(part["change"], np.float16).reshape(-1, CLASSES)
             times[rows] += 1
         model.weights += total / np.maximum(times, 1)[:, None]
+        shared.destroy()
     return model
 
 
@@ -137,7 +138,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     base = np.log10(total + 0.5 * (distinct + 1))
     mass = np.log10([sum(w * x for w, x in zip((1, 0.5), sums.get(c, (0, 0)))) + 0.5 * (c < CLASSES - 1 or c not in sums) for c in range(CLASSES)])
     head = counts.orderBy(F.desc("n"), "key").limit(HEAD).select("key", "n").toPandas().sort_values("key")
-    model = fit_classes(trained.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("text"))
+    chosen = trained.select("id").orderBy(F.xxhash64("id"), "id").limit(fit_rows)  # ids alone are sorted, not texts
+    model = fit_classes(trained.join(F.broadcast(chosen), "id", "left_semi").select("text"))
     shared = spark.sparkContext.broadcast((model, mass, head["key"].to_numpy(np.int64), np.log10(head["n"].to_numpy(np.float64) + 0.5)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
