@@ -25,6 +25,7 @@ JOB_MODULES = [
     "reviewlens.plans.segments",
     "reviewlens.plans.text",
     "reviewlens.plans.delivery",
+    "reviewlens.plans.recommend",
     "reviewlens.plans.approx",
     "reviewlens.streaming.jobs",
 ]

@@ -17,6 +17,7 @@ from reviewlens.functions.columns import helpful_pos, helpful_rate
 from reviewlens.functions.text import (
     DEFAULT_TAG,
     EXTRA_STOP_WORDS,
+    NOUN_ADJECTIVE_TAGS,
     clean_tokens,
     drop_words,
     join_text,
@@ -182,3 +183,25 @@ def review_length_effect(reviews: DataFrame, stop_words: DataFrame) -> DataFrame
         F.avg(helpful_rate("helpful")).alias("helpful_rate_mean"),
         (F.count_if(helpful_pos("helpful") > 0) / F.count(F.lit(1))).alias("voted_share"),
     )
+
+
+def issue_terms(reviews: DataFrame, products: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Nouns and adjectives of each product's bad reviews, with how many bad and good reviews hold them.
+
+    ``products`` has one row per product to look at: ``asin``, ``good_reviews`` and ``bad_reviews`` (both above 0).
+    ``share_difference`` is the term's share of the bad reviews less that of the good ones. Reviews are counted per
+    product and word first; tags are looked up for these counts, not for every token.
+    """
+    rated = reviews.where("overall <> 3").select("asin", "overall", join_text("summary", "reviewText").alias("text"))
+    rows = lookup_join(spread(rated), products.select("asin"), "asin", "left_semi")
+    words = with_tokens(rows, "text", stop_words).select("asin", (F.col("overall") < 3).alias("bad"), F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = words.groupBy("asin", "token").agg(F.count_if("bad").alias("bad_n"), F.count_if(~F.col("bad")).alias("good_n")).where("bad_n > 0")
+    tagged = lookup_join(counts, lexicon.select(F.col("word").alias("token"), "tag"), "token", "left")
+    terms = tagged.where(F.coalesce("tag", F.lit(DEFAULT_TAG)).isin(NOUN_ADJECTIVE_TAGS))
+    return lookup_join(terms, products, "asin").select(
+        "asin",
+        F.col("token").alias("term"),
+        F.col("bad_n").alias("bad_reviews"),
+        F.col("good_n").alias("good_reviews"),
+        (F.col("bad_n") / F.col("bad_reviews") - F.col("good_n") / F.col("good_reviews")).alias("share_difference"),
+    )

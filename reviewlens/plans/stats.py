@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import prepare, stats
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL, PREPARED_REVIEWS_SQL
-from reviewlens.sources import tables
+from reviewlens.session import job_dir
+from reviewlens.sources import stored, tables
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,41 +18,41 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.review_features(tables.reviews(spark, data_dir), catalogue)
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features, written once for jobs that pass over them several times."""
+    return stored.write_parquet(review_features(spark, data_dir), job_dir(spark, "review_features", data_dir))
+
+
 def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of the eight feature pairs the analysis asks about."""
-    rows = stats.correlation_rows(review_features(spark, data_dir), stats.FEATURES, stats.DEFAULT_PAIRS)
+    rows = stats.correlation_rows(_stored_features(spark, data_dir), stats.FEATURES, stats.DEFAULT_PAIRS)
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def correlation_matrix_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """9 x 9 Pearson matrix in long format (col_a, col_b, corr)."""
-    return stats.correlation_matrix(review_features(spark, data_dir), stats.PEARSON).drop("method")
+    return stats.correlation_matrix(_stored_features(spark, data_dir), stats.PEARSON).drop("method")
 
 
 def correlation_matrix_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """9 x 9 Spearman rank-correlation matrix in long format (col_a, col_b, corr)."""
-    return stats.correlation_matrix(review_features(spark, data_dir), stats.SPEARMAN).drop("method")
+    return stats.correlation_matrix(_stored_features(spark, data_dir), stats.SPEARMAN).drop("method")
 
 
 def correlation_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both matrices over feature rows computed and persisted once."""
-    features = review_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pearson = stats.correlation_matrix(features, stats.PEARSON)
-        spearman = stats.correlation_matrix(features, stats.SPEARMAN)
-        return spark.createDataFrame(pearson.collect() + spearman.collect(), pearson.schema)
-    finally:
-        features.unpersist()
+    """Both matrices over feature rows computed once."""
+    features = _stored_features(spark, data_dir)
+    return stats.correlation_matrix(features, stats.PEARSON).unionByName(stats.correlation_matrix(features, stats.SPEARMAN))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histogram of each feature (90 rows, empty bins included)."""
-    return stats.feature_histograms(review_features(spark, data_dir))
+    return stats.feature_histograms(_stored_features(spark, data_dir))
 
 
 def feature_pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-by-ten bin counts of every feature pair, non-empty cells only."""
-    return stats.feature_pair_bins(review_features(spark, data_dir))
+    return stats.feature_pair_bins(_stored_features(spark, data_dir))
 
 
 # Oracle SQL (DuckDB dialect).

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import NOUN_ADJECTIVE_TAGS, NOUN_TAGS
 from reviewlens.operators import prepare, segments, tagger, text_mining
-from reviewlens.session import shared_dir
-from reviewlens.operators.rankings import most_reviewed_products, product_review_stats
+from reviewlens.session import job_dir, shared_dir
+from reviewlens.operators.rankings import most_reviewed_products, product_review_stats, rating_polarity
 from reviewlens.operators.relational import products_in
 from reviewlens.plans import segments as segment_jobs
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL
 from reviewlens.plans.segments import POPULAR_FEATURES_SQL
-from reviewlens.sources import tables
+from reviewlens.sources import stored, tables
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +131,15 @@ def top_complaint_ngrams(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     return text_mining.top_ngrams(_complaint_tokens(spark, data_dir, None), k=k)
 
 
+def product_issue_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nouns and adjectives that set each catalogue product's bad reviews apart from its good ones."""
+    reviews = tables.reviews(spark, data_dir)
+    both = rating_polarity(reviews).where("good_reviews > 0 and bad_reviews > 0")
+    products = both.join(tables.meta(spark, data_dir).select("asin").distinct(), "asin", "left_semi")
+    products = stored.write_parquet(products, job_dir(spark, "products_with_both_ratings", data_dir))
+    return text_mining.issue_terms(reviews, products, tables.stop_words(spark, data_dir), tables.lexicon(spark, data_dir))
+
+
 # Oracle SQL (DuckDB dialect). RE2's \s is ASCII only, so Unicode white
 # space is spelled out: the same characters Java's (?U)\s matches, plus U+001C-U+001F.
 UNICODE_WHITESPACE_SQL = r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
@@ -196,6 +205,21 @@ REVIEW_TOKENS_SQL = "WITH" + REVIEW_TOKENS_FRAGMENT_SQL + """
 SELECT reviewerID, asin, unixReviewTime, tokens FROM review_tokens
 """
 
+PRODUCT_ISSUE_TERMS_SQL = "WITH" + REVIEW_TOKENS_FRAGMENT_SQL + """,
+products AS (
+  SELECT asin, count(*) FILTER (overall > 3) AS good, count(*) FILTER (overall < 3) AS bad
+  FROM reviews WHERE asin IN (SELECT asin FROM meta) GROUP BY asin HAVING good > 0 AND bad > 0
+),
+words AS (SELECT asin, overall, unnest(list_distinct(tokens)) AS term FROM review_tokens),
+counts AS (
+  SELECT asin, term, count(*) FILTER (overall < 3) AS bad_reviews, count(*) FILTER (overall > 3) AS good_reviews
+  FROM words GROUP BY asin, term
+)
+SELECT c.asin, c.term, c.bad_reviews, c.good_reviews, c.bad_reviews / p.bad - c.good_reviews / p.good AS share_difference
+FROM counts c JOIN products p USING (asin) LEFT JOIN lexicon l ON l.word = c.term
+WHERE c.bad_reviews > 0 AND coalesce(l.tag, 'NN') IN ('NN', 'NNS', 'JJ', 'JJS', 'JJR')
+"""
+
 REVIEW_NGRAMS_SQL = "WITH" + REVIEW_TOKENS_FRAGMENT_SQL + """
 SELECT reviewerID, asin, unixReviewTime, CAST(i AS INTEGER) AS position, tokens[i + 1:i + 5] AS ngram
 FROM (SELECT *, unnest(range(0, len(tokens) - 4)) AS i FROM review_tokens)
