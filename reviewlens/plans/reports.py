@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from reviewlens.operators import prepare, rankings
 from reviewlens.operators.views import report_view
 from reviewlens.operators.prepare import DROP, IMPUTE
+from reviewlens.plans import delivery
 from reviewlens.plans.rankings import MOST_REVIEWED_BRANDS_DROP_SQL
 from reviewlens.session import job_dir
 from reviewlens.sources import reports, stored, tables
@@ -64,8 +65,8 @@ def _long_rows(report: str, df: DataFrame) -> DataFrame:
     )
 
 
-def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None, missing: str = IMPUTE) -> DataFrame:
-    """Publish the ten rankings as CSV reports ``df_1`` .. ``df_10`` and return them in long form.
+def publish_rankings(reviews: DataFrame, meta: DataFrame, out_dir: str, missing: str = IMPUTE) -> DataFrame:
+    """Write the ten rankings of these tables as CSV reports ``df_1`` .. ``df_10`` and return them in long form.
 
     The inputs (the prepared catalogue and the per-product and per-reviewer
     review measures) are computed once and persisted for all ten; no
@@ -74,16 +75,15 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     committed is kept and read back, so a rerun after a stop completes only
     the missing reports.
     """
-    out = out_dir or job_dir(spark, f"run_rankings_{missing}", data_dir)
-    reviews = tables.reviews(spark, data_dir)
+    spark = reviews.sparkSession
     digits = 2 if missing == DROP else None
-    catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), missing, text=False).persist(StorageLevel.MEMORY_AND_DISK)
+    catalogue = prepare.prepared_catalogue(meta, missing, text=False).persist(StorageLevel.MEMORY_AND_DISK)
     product_stats = rankings.product_review_stats(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     reviewer_stats = rankings.reviewer_helpfulness(reviews, digits).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _ranking_frames(product_stats, reviewer_stats, catalogue, missing)
 
     def publish(report: str, name: str) -> tuple[str, str, StructType]:
-        path = f"{out}/{report}"
+        path = f"{out_dir}/{report}"
         frame = frames[name]()
         if not stored.committed(spark, path):
             reports.write_report_csv(frame, path)
@@ -104,6 +104,12 @@ def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return result
 
 
+def run_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None, missing: str = IMPUTE) -> DataFrame:
+    """Publish the ten rankings of a data folder as CSV reports and return them in long form."""
+    out = out_dir or job_dir(spark, f"run_rankings_{missing}", data_dir)
+    return publish_rankings(tables.reviews(spark, data_dir), tables.meta(spark, data_dir), out, missing)
+
+
 def run_rankings_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten rankings under the drop policy, published as CSV reports, with the run's elapsed time.
 
@@ -163,6 +169,56 @@ def report_views(spark: SparkSession, data_dir: str, between: tuple[float, float
     return result
 
 
+# The story's pages whose worksheet sorts its report: the measure, and whether the largest comes first.
+STORY_ORDER = {
+    1: ("value_1", True),
+    2: ("value_1", True),
+    5: ("value_2", True),
+    7: ("value_2", True),
+    8: ("value_1", False),
+    9: ("value_1", False),
+    10: ("value_1", False),
+}
+
+
+def dashboard_story(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published reports as the ten pages of the dashboard's story, one row per page and item.
+
+    ``position`` is the place in the page's own order, equal values (to 6 decimals) going to the smaller item; it is
+    null on unsorted pages. A page has at most 100 rows.
+    """
+    rows = run_rankings(spark, data_dir).withColumn("page", F.substring("report", 4, 2).cast("int"))
+    sort = F.lit(None).cast("double")
+    for page, (measure, descending) in STORY_ORDER.items():
+        value = F.round(measure, 6)
+        sort = F.when(F.col("page") == page, -value if descending else value).otherwise(sort)
+    place = F.row_number().over(Window.partitionBy("page").orderBy("sort", "item"))
+    position = F.when(F.col("page").isin(list(STORY_ORDER)), place).cast("int")
+    return rows.withColumn("sort", sort).select("page", position.alias("position"), "item", "value_1", "value_2")
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the rankings again after merging review versions and a catalogue delivery; show how each entry moved.
+
+    One row per report and item of its old or new version, with its places and values in both. The merged reviews, the
+    new catalogue, and both versions of the reports are stored in ``out_dir``; a rerun on the same folder after a stop
+    keeps what was finished and gives the same result.
+    """
+    out = out_dir or job_dir(spark, "refresh_reports", data_dir)
+    old = run_rankings(spark, data_dir, f"{out}/old_reports")
+    merged = {
+        "reviews": lambda: delivery.upsert_review_versions(spark, data_dir, f"{out}/review_versions"),
+        "meta": lambda: delivery.apply_catalogue_delivery(spark, data_dir, f"{out}/catalogue_delivery"),
+    }
+    for name, merge in merged.items():
+        if not stored.committed(spark, tables.table_path(out, name)):
+            stored.write_parquet(merge(), tables.table_path(out, name))
+    new = run_rankings(spark, out, f"{out}/new_reports")
+    side = lambda df, age: df.select("report", "item", *(F.col(c).alias(f"{age}_{c}") for c in ("position", "value_1", "value_2")))
+    moved = side(old, "old").join(side(new, "new"), ["report", "item"], "full")
+    return moved.select("report", "item", *(f"{age}_{c}" for c in ("position", "value_1", "value_2") for age in ("old", "new")))
+
+
 # Oracle SQL (DuckDB dialect): the round trip returns the first 50 rows of
 # the drop-policy brand ranking unchanged.
 REPORT_CSV_ROUND_TRIP_SQL = MOST_REVIEWED_BRANDS_DROP_SQL
