@@ -26,6 +26,7 @@ JOB_MODULES = [
     "reviewlens.plans.text",
     "reviewlens.plans.delivery",
     "reviewlens.plans.recommend",
+    "reviewlens.plans.tagging",
     "reviewlens.plans.approx",
     "reviewlens.streaming.jobs",
 ]

@@ -59,7 +59,16 @@ LEXICON = StructType([StructField("word", StringType()), StructField("tag", Stri
 
 STOP_WORDS = StructType([StructField("word", StringType())])
 
+TAGGED_SENTENCES = StructType(
+    [
+        StructField("sentence_id", LongType()),
+        StructField("tokens", ArrayType(StringType())),
+        StructField("tags", ArrayType(StringType())),
+    ]
+)
+
 TABLES = {
+    "tagged_sentences": TAGGED_SENTENCES,
     "reviews": REVIEWS,
     "meta": META,
     "catalogue_lines": CATALOGUE_LINES,
