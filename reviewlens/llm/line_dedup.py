@@ -28,17 +28,17 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``key``, ``first_id`` and ``sites`` of the lines found on at least ``min_sites`` sites.
 
     ``lines`` has ``key``, ``site`` and ``id``. A line can't be on more sites than it has occurrences, so only lines
-    with enough of them get a sketch. Sketches merge on the way to the final group, whatever the number of rows of a
-    line. Estimates near the threshold are replaced by exact counts.
+    with enough of them get a sketch. Occurrences are first reduced to one row per line and site, so a very common line
+    doesn't fill one task. Estimates near the threshold are replaced by exact counts.
     """
     often = lines.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites).select("key")
-    rows = lines.join(often, "key", "left_semi")
+    smallest = lambda id_: F.min(F.struct(id_.isNull().alias("no_id"), id_.alias("id")))["id"]
+    rows = lines.groupBy("key", "site").agg(smallest(F.col("id")).alias("id")).join(often, "key", "left_semi")
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
-    order = F.min(F.struct(F.col("id").isNull().alias("no_id"), F.col("id")))["id"]
-    spread = rows.groupBy("key").agg(sketch.alias("estimate"), order.alias("first_id"))
+    spread = rows.groupBy("key").agg(sketch.alias("estimate"), smallest(F.col("id")).alias("first_id"))
     spread = stored(spread.where(F.col("estimate") >= min_sites * (1 - MARGIN) - 1), "line_spread")
     near = spread.where(F.col("estimate") <= min_sites * (1 + MARGIN) + 1).select("key")
-    exact = rows.join(near, "key", "left_semi").select("key", "site").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("exact"))
+    exact = rows.join(near, "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("exact"))
     counted = spread.join(exact, "key", "left").withColumn("sites", F.coalesce("exact", "estimate"))
     return counted.where(F.col("sites") >= min_sites).select("key", "first_id", "sites")
 
