@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that many sites repeat."""
-    cleaned = remove_boilerplate(docs)
+    """All documents, without the lines that many sites repeat; near duplicates count as one document."""
+    cleaned = remove_boilerplate(docs, groups=near_duplicates(docs, in_sql=True))
     length = F.when(F.col("n_lines_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length).select(docs.columns)
 

@@ -43,9 +43,15 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return counted.where(F.col("sites") >= min_sites).select("key", "first_id", "sites")
 
 
+def _first_of_groups(lines: DataFrame) -> DataFrame:
+    """Each line once per group, with the site of the group's first document that has it."""
+    first = F.min(F.struct("id", "site"))["site"].alias("site")
+    return lines.groupBy("key", F.col("group").alias("id")).agg(first)
+
+
 def remove_boilerplate(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-    min_sites: int = MIN_SITES, copy_share: float = COPY_SHARE,
+    min_sites: int = MIN_SITES, copy_share: float = COPY_SHARE, groups: DataFrame | None = None,
 ) -> DataFrame:
     """Remove lines found on at least ``min_sites`` sites, but for the document with the smallest id that has them.
 
@@ -54,11 +60,18 @@ def remove_boilerplate(
     its text or more is a copy of other documents; it is left whole, for the operators on whole documents. Blank lines
     stay, null texts stay null, and a null site is a site of its own. Rows that share an id lose the same lines, by
     their places; make ids unique first if their texts differ.
+
+    ``groups`` names copies, with the columns that ``near_duplicates`` returns. A group then counts as one document on
+    one site, so that copies don't make their own lines boilerplate, and its members keep or lose the same lines.
     """
     docs = docs.drop("n_lines_removed", "n_points_removed")
-    lines = stored(_lines(docs, id_col, text_col, site_col), "corpus_lines")
-    wide = stored(widespread_lines(lines, min_sites), "widespread_lines")
-    gone = lines.join(wide, "key").where(~F.col("id").eqNullSafe(F.col("first_id")))
+    lines, owner = _lines(docs, id_col, text_col, site_col), "id"
+    if groups is not None:
+        members = groups.where("not kept").select(F.col(id_col).alias("id"), F.col("component_id").alias("group")).distinct()
+        lines, owner = lines.join(members, "id", "left").withColumn("group", F.coalesce("group", "id")), "group"
+    lines = stored(lines, "corpus_lines")
+    wide = stored(widespread_lines(lines if groups is None else stored(_first_of_groups(lines), "group_lines"), min_sites), "widespread_lines")
+    gone = lines.join(wide, "key").where(~F.col(owner).eqNullSafe(F.col("first_id")))
     cuts = gone.groupBy("id").agg(F.collect_set("at").alias("_cut"), F.sum("n_points").alias("_points"))
     cuts = cuts.withColumnRenamed("id", "_id")
     joined = docs.join(cuts, F.col(id_col) == F.col("_id"), "left")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components
-from reviewlens.llm.native import stored, text_of
+from reviewlens.llm.decontaminate import grams
+from reviewlens.llm.native import let, lower_ascii, stored, text_of
 from reviewlens.llm.words import mix, split_words
 from reviewlens.session import ship_package
 
@@ -60,6 +61,28 @@ def _whole_sets(words: int):
     return run
 
 
+def _sets_in_sql(source: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` like those of ``_whole_sets``, from column expressions and with other hashes."""
+    split = F.array_remove(F.split(lower_ascii(F.col("text")), r"[\x09-\x0D\x20]+"), "")
+    one = lambda h: F.when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))
+    several = lambda h: F.when(F.size(h) >= words, F.array_sort(F.array_distinct(grams(h, words, words)))).otherwise(one(h))
+    return source.select("id", let(F.transform(split, lambda w: F.xxhash64(w)), several).alias("shingles"))
+
+
+def _sets(source: DataFrame, words: int, in_sql: bool) -> DataFrame:
+    if in_sql:
+        return _sets_in_sql(source, words)
+    return source.mapInPandas(_whole_sets(words), f"id {source.schema['id'].dataType.simpleString()}, shingles array<bigint>")
+
+
+def _sketches(source: DataFrame, words: int, in_sql: bool) -> DataFrame:
+    if in_sql:
+        signature = F.unhex(F.md5(F.array_join(F.col("shingles").cast("array<string>"), ",")))
+        sketch = F.slice("shingles", 1, SKETCH).alias("sketch")
+        return _sets_in_sql(source, words).select("id", F.size("shingles").cast("long").alias("n"), signature.alias("signature"), sketch)
+    return source.mapInPandas(_sketched(words, SKETCH), f"id {source.schema['id'].dataType.simpleString()}, n long, signature binary, sketch array<bigint>")
+
+
 def _lists(nodes: DataFrame) -> DataFrame:
     """One row per key of a set: the hash of RUN neighbouring values of its sketch.
 
@@ -84,15 +107,14 @@ def _likely(a: Column, b: Column, similarity: int) -> Column:
     return shared >= size * wanted - 6 * F.sqrt(size * (wanted * (1 - wanted)))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, source: DataFrame, words: int, similarity: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, source: DataFrame, words: int, similarity: int, in_sql: bool) -> DataFrame:
     """Those of the candidate pairs whose whole sets are similar enough."""
     side = lambda df, c, value: df.select(F.col("id").alias(c), F.col(value).alias(f"{value}_{c}"))
     likely = pairs.join(side(nodes, "a", "sketch"), "a").join(side(nodes, "b", "sketch"), "b")
     likely = stored(likely.where(_likely(F.col("sketch_a"), F.col("sketch_b"), similarity)).select("a", "b"), "likely_pairs")
     ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     texts = source.join(ids, "id", "left_semi")
-    kind = source.schema["id"].dataType.simpleString()
-    sets = stored(texts.mapInPandas(_whole_sets(words), f"id {kind}, shingles array<bigint>").dropDuplicates(["id"]), "shingle_sets")
+    sets = stored(_sets(texts, words, in_sql).dropDuplicates(["id"]), "shingle_sets")
     both = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - F.col("shared")
@@ -127,7 +149,8 @@ def _across(lists: DataFrame, similarity: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: int = SIMILARITY
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: int = SIMILARITY,
+    in_sql: bool = False,
 ) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their word shingles.
 
@@ -142,11 +165,12 @@ def near_duplicates(
     list to the list's smallest id, which settles large groups of copies without comparing all their pairs. Only
     members of a list that are still apart after that are compared with each other; those of long lists, which come from
     passages that many documents repeat, meet by their rarest shingles instead.
+
+    With ``in_sql``, shingles come from column expressions, and no Python runs on the executors.
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    rows = stored(source.mapInPandas(_sketched(words, SKETCH), f"id {kind}, n long, signature binary, sketch array<bigint>"), "sketches")
+    rows = stored(_sketches(source, words, in_sql), "sketches")
     nodes = stored(rows.where("n > 0").groupBy("signature").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "distinct_sets")
 
     lists = _lists(nodes)
@@ -155,18 +179,18 @@ def near_duplicates(
     near = lambda x, y: 100 * F.least(x, y) >= similarity * F.greatest(x, y)
     members = stored(lists.join(heads, "key"), "list_members")
     stars = members.where((F.col("id") != F.col("a")) & near(F.col("n"), F.col("n_a"))).select("a", F.col("id").alias("b")).distinct()
-    groups = components(_confirmed(stars, nodes, source, words, similarity))
+    groups = components(_confirmed(stars, nodes, source, words, similarity, in_sql))
 
     placed = members.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
     apart = stored(placed.join(split.where("low < high").select("key", "members"), "key"), "split_lists")
     crowded = stored(apart.where(F.col("members") > LONG_LIST).select("id", "n", "component").distinct(), "crowded_sets")
     texts = source.join(crowded, "id", "left_semi").dropDuplicates(["id"])
-    sets = stored(texts.mapInPandas(_whole_sets(words), f"id {kind}, shingles array<bigint>"), "shingle_sets")
+    sets = stored(_sets(texts, words, in_sql), "shingle_sets")
     rare = stored(_by_rare_shingles(sets, similarity).join(crowded, "id"), "rare_shingles")
     rest = _across(apart.where(F.col("members") <= LONG_LIST).withColumn("place", F.lit(0)), similarity).union(_across(rare, similarity)).distinct()
     rest = rest.join(stars, ["a", "b"], "left_anti")
-    more = _confirmed(rest, nodes, source, words, similarity)
+    more = _confirmed(rest, nodes, source, words, similarity, in_sql)
     for c in "ab":
         more = more.join(groups.select(F.col("id").alias(c), "component"), c, "left").withColumn(c, F.coalesce("component", c)).drop("component")
     merged = components(more)
