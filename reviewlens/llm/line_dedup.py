@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reviewlens.llm.native import let, stored, text_of
 
 MIN_SITES = 4  # a line on at least so many sites is boilerplate
-COPY_SHARE = 0.8  # a document that would lose so much of its text is a copy, not a page with boilerplate
 SKETCH_BITS = 10  # registers of a sketch: 2 ** SKETCH_BITS, for a standard error of 3.3 %
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)  # estimates this near to the threshold are counted exactly
 
@@ -51,15 +50,14 @@ def _first_of_groups(lines: DataFrame) -> DataFrame:
 
 def remove_boilerplate(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-    min_sites: int = MIN_SITES, copy_share: float = COPY_SHARE, groups: DataFrame | None = None,
+    min_sites: int = MIN_SITES, groups: DataFrame | None = None,
 ) -> DataFrame:
     """Remove lines found on at least ``min_sites`` sites, but for the document with the smallest id that has them.
 
     Returns the input's rows and columns with the text changed, and the added columns ``n_lines_removed`` and
-    ``n_points_removed`` (existing columns of these names are replaced). A document that would lose ``copy_share`` of
-    its text or more is a copy of other documents; it is left whole, for the operators on whole documents. Blank lines
-    stay, null texts stay null, and a null site is a site of its own. Rows that share an id lose the same lines, by
-    their places; make ids unique first if their texts differ.
+    ``n_points_removed`` (existing columns of these names are replaced). A document of such lines alone is
+    left without text. Blank lines stay, null texts stay null, and a null site is a site of its own. Rows that share an
+    id lose the same lines, by their places; make ids unique first if their texts differ.
 
     ``groups`` names copies, with the columns that ``near_duplicates`` returns. A group then counts as one document on
     one site, so that copies don't make their own lines boilerplate, and its members keep or lose the same lines.
@@ -75,9 +73,8 @@ def remove_boilerplate(
     cuts = gone.groupBy("id").agg(F.collect_set("at").alias("_cut"), F.sum("n_points").alias("_points"))
     cuts = cuts.withColumnRenamed("id", "_id")
     joined = docs.join(cuts, F.col(id_col) == F.col("_id"), "left")
-    page = F.col("_points") < copy_share * (F.length(text_col) + 1)
     left = lambda parts: F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_cut"), lambda i: F.get(parts, i))
-    text = F.when(page, F.array_join(let(F.split(text_col, "\n"), left), "\n")).otherwise(F.col(text_col))
+    text = F.when(F.col("_cut").isNotNull(), F.array_join(let(F.split(text_col, "\n"), left), "\n")).otherwise(F.col(text_col))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    count = lambda c: F.when(page, c).otherwise(F.lit(0)).cast("long")
+    count = lambda c: F.when(F.col("_cut").isNotNull(), c).otherwise(F.lit(0)).cast("long")
     return joined.select(*columns, count(F.size("_cut")).alias("n_lines_removed"), count(F.col("_points")).alias("n_points_removed"))
