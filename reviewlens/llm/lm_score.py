@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from reviewlens.llm.native import stored, text_of
 from reviewlens.llm.toxicity import batches_of
 from reviewlens.llm.words import mix, split_words
+from reviewlens.operators.parallel import spread
 from reviewlens.session import ship_package
 
-CLASSES = 32  # of words, by their endings; the last one is the end of a text
-BUCKETS = 1 << 13  # hashed contexts of each kind
+CLASSES = 48  # of words, by their endings; the last one is the end of a text
+BUCKETS = 1 << 14  # hashed contexts of each kind
 KINDS = 3  # the word before, the two words before, and the one before the last (a skip)
-FIT_ROWS = 3_000  # training texts that the class model learns from
-PARTS, ROUNDS = 6, 3  # tasks that learn side by side, and how often their weights are brought together
+PARTS, ROUNDS = 6, 3  # tasks that learn side by side, at least, and how often their weights are brought together
+PART_TOKENS = 4_000_000  # that one of these tasks learns from in all rounds, about
 TOKENS = 4_096  # per gradient step
 HEAD = 100_000  # most frequent words whose counts every task holds; the others' counts are joined
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -66,44 +67,56 @@ class ClassModel:
         logits -= logits.max(1, keepdims=True)
         return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
-    def learn(self, tokens: Tokens, seed: int) -> None:
-        """One pass of gradient steps, each weight with a rate that falls as it is used."""
+    def learn(self, tokens: Tokens, used: np.ndarray, seed: int) -> None:
+        """One pass of gradient steps, each weight row with a rate that falls as it is ``used``."""
         order = np.random.default_rng(seed).permutation(len(tokens.keys))
-        used = np.full(len(self.weights), 1e-3, np.float32)
         for at in range(0, len(order), TOKENS):
             chosen = order[at : at + TOKENS]
             contexts = tokens.contexts[chosen]
             error = -np.exp(self.log_probabilities(contexts))
             error[np.arange(len(chosen)), tokens.classes[chosen]] += 1
-            rows = np.append(contexts, np.full((len(chosen), 1), len(self.weights) - 1), 1).T.ravel()
-            found, where, counts = np.unique(rows, return_inverse=True, return_counts=True)
-            order_of = np.argsort(where, kind="stable")
-            sums = np.add.reduceat(np.tile(error, (KINDS + 1, 1))[order_of], np.cumsum(counts) - counts)
+            rows = contexts.T.ravel()
+            by_row = np.argsort(rows, kind="stable")
+            rows = rows[by_row]
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            found = np.append(rows[starts], len(self.weights) - 1)
+            sums = np.concatenate([np.add.reduceat(error[by_row % len(chosen)], starts), error.sum(0, keepdims=True)])
             used[found] += (sums * sums).mean(1)
             self.weights[found] += 0.3 * sums / np.sqrt(used[found])[:, None] - 1e-4 * self.weights[found]
 
 
-def fit_classes(texts: DataFrame) -> ClassModel:
-    """Train the class model side by side on parts of ``texts``; each round starts from the mean of what they changed."""
-    model, parts = ClassModel(), stored(texts.repartition(PARTS), "lm_fit_texts")
+def fit_classes(texts: DataFrame, n_tokens: int) -> ClassModel:
+    """Train the class model side by side on parts of ``texts`` (``id`` and ``text``).
+
+    Each round learns from its share of the rows, chosen by a hash of their ids, so that every row is learned once. It
+    starts from the mean of what the tasks of the round before changed.
+    """
+    model, parts = ClassModel(), spread(texts).coalesce(max(PARTS, -(-n_tokens // PART_TOKENS)))
+    columns = [f"c{k}" for k in range(CLASSES)]
     for turn in range(ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(model.weights)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own = ClassModel()
+            own, used = ClassModel(), np.full(len(shared.value), 1e-3, np.float32)
             own.weights = shared.value.copy()
             for batch in batches:
-                own.learn(read_tokens(batch["text"].tolist()), turn)
+                held = batch["text"].tolist()
+                for part in batches_of(held, 2_000_000):
+                    own.learn(read_tokens(held[part]), used, turn)
             change = own.weights - shared.value
             rows = np.flatnonzero(np.abs(change).max(1) > 0)
-            yield pd.DataFrame({"rows": [rows.astype(np.int32).tobytes()], "change": [change[rows].astype(np.float16).tobytes()]})
-
-        total, times = np.zeros_like(model.weights), np.zeros(len(model.weights), np.float32)
-        for part in parts.mapInPandas(learn, "rows binary, change binary").collect():  # at most one small table a task
-            rows = np.frombuffer(part["rows"], np.int32)
-            total[rows] += np.frombuffer(part["change"], np.float16).reshape(-1, CLASSES)
-            times[rows] += 1
-        model.weights += total / np.maximum(times, 1)[:, None]
+            for at in range(0, len(rows), 10_000):
+                some = rows[at : at + 10_000]
+                out = pd.DataFrame(change[some], columns=columns)
+                out.insert(0, "row", some.astype(np.int32))
+                yield out
+
+        own_rows = parts.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == turn).select("text")
+        changes = own_rows.mapInPandas(learn, ", ".join(["row int", *(f"{c} float" for c in columns)]))
+        mean = changes.groupBy("row").agg(*(F.avg(c).cast("float").alias(c) for c in columns)).toArrow()  # one row per weight row
+        rows = mean["row"].to_numpy()
+        for k, c in enumerate(columns):
+            model.weights[rows, k] += mean[c].to_numpy()
         shared.destroy()
     return model
 
@@ -115,13 +128,12 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": keys.view(np.int64), "class": tokens.classes[first].astype(np.int32), "n": counts})
 
 
-def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", fit_rows: int = FIT_ROWS) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """log10 probability of every text under a unigram base and under the class model.
 
     Tokens are what stands between ASCII white space, A-Z in lower case, and one end for each text. Counts come from all
     rows that fulfil ``train``. A word's probability is that of its class in its context times its share of the class's
-    counts, each raised by a half, with one more half for words never seen. The class model learns from ``fit_rows``
-    training texts, chosen by a hash of their ids.
+    counts, each raised by a half, with one more half for words never seen. The class model learns from the same rows.
 
     Returns one row per input row: the id column, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` and ``score``. Null and empty texts are an end alone. Without
@@ -138,8 +150,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     base = np.log10(total + 0.5 * (distinct + 1))
     mass = np.log10([sum(w * x for w, x in zip((1, 0.5), sums.get(c, (0, 0)))) + 0.5 * (c < CLASSES - 1 or c not in sums) for c in range(CLASSES)])
     head = counts.orderBy(F.desc("n"), "key").limit(HEAD).select("key", "n").toPandas().sort_values("key")
-    chosen = trained.select("id").orderBy(F.xxhash64("id"), "id").limit(fit_rows)  # ids alone are sorted, not texts
-    model = fit_classes(trained.join(F.broadcast(chosen), "id", "left_semi").select("text"))
+    model = fit_classes(trained.select("id", "text"), int(total))
     shared = spark.sparkContext.broadcast((model, mass, head["key"].to_numpy(np.int64), np.log10(head["n"].to_numpy(np.float64) + 0.5)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
