@@ -16,6 +16,8 @@ _CHUNK = 1 << 16  # bytes of text handled at a time
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+MARKS = np.zeros(256, bool)  # all of ASCII but digits and letters
+MARKS[:128] = [not chr(c).isalnum() for c in range(128)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -52,15 +54,16 @@ class Words:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
 
-def split_words(texts, lower: bool = True) -> Words:
-    """Split texts at ASCII white space; null has no words. A-Z are lower-cased first, unless told otherwise."""
+def split_words(texts, lower: bool = True, between: np.ndarray = SPACE) -> Words:
+    """Split texts at ASCII white space, or at the bytes of another set; null has no words. A-Z are lower-cased first,
+    unless told otherwise."""
     encoded = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
     data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
     if lower:
         data = _LOWER[data]
     lengths = np.fromiter((len(e) for e in encoded), np.int64, len(encoded)) + 1
     bounds = np.concatenate([[0], np.cumsum(lengths)])[: len(encoded) + 1]
-    space = np.concatenate([[True], SPACE[data], [True]])
+    space = np.concatenate([[True], between[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[0::2], edges[1::2]
     return Words(data, starts, ends, _hashes(data, starts, ends), np.searchsorted(starts, bounds))
