@@ -69,16 +69,16 @@ def stored(df: DataFrame, name: str, result: bool = False) -> DataFrame:
 SLOTS = 1 << 27  # bits of a filter of ids: 16 MB at most, whatever the number of ids
 
 
-def among(rows: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """The rows whose id is in ``ids``, and a few others, without a shuffle of the rows.
+def among(rows: DataFrame, ids: DataFrame, id_col: str = "id", how: str = "left_semi") -> DataFrame:
+    """The rows whose id is in ``ids``, and a few others, without a shuffle of the rows; with ``left_anti``, the rest.
 
     The ids set bits in a bitmap of fixed size, which every task tests its rows against. With many more ids than bits,
     more of the other rows pass. Callers leave those out in a later join.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    bits = ids.select(slot("id").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+    bits = ids.select(slot(id_col).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
     bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
     place = F.bitmap_bit_position(slot(id_col))
     octet = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     there = F.getbit(octet, (place % 8).cast("int")) == 1
-    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot(id_col)) == F.col("_bucket")) & there, "left_semi")
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot(id_col)) == F.col("_bucket")) & there, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontaminate, exact_dedup, language_id, lexical_search, line_dedup, lm_score, near_dedup, packing, quality, secrets, toxicity
+from reviewlens.llm import decontaminate, exact_dedup, language_id, lexical_search, line_dedup, lm_score, near_dedup, ngram_join, packing, quality, secrets, toxicity
 from reviewlens.llm.labelled import fold
 
 
@@ -72,6 +72,11 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"))
 
 
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share four fifths of their five-word shingles, by the group that their links make."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
