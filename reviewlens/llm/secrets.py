@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
+CHUNK = 128  # finds whose sizes are summed at a time
 WINDOW = 20  # characters whose entropy is taken at a time
 # Strings of letters and digits mixed, long enough for one window.
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
@@ -22,23 +25,32 @@ CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
     r"(?i)abcdefghij|0123456789",
-    r"^[/_=+-]*([A-Za-z]+|[0-9]{1,8})([/_=+-]+([A-Za-z]+|[0-9]{1,8}))*[/_=+-]*$",
+    r"^[/_=+-]*+(?:[A-Za-z]++|[0-9]{1,8}+)(?:[/_=+-]++(?:[A-Za-z]++|[0-9]{1,8}+))*+[/_=+-]*+$",  # possessive, as recursion would end the process on long ones
 )
 
 
+def _starts(sizes: Column) -> Column:
+    """The sum of the sizes before each one. Sums of whole chunks come first, so that long lists don't take square time."""
+    total = lambda part: F.aggregate(part, F.lit(0), lambda s, x: s + x)
+    chunk = lambda i: F.slice(sizes, i * CHUNK + 1, CHUNK)
+    chunks = F.sequence(F.lit(0), F.floor(F.size(sizes) / CHUNK).cast("int"))
+    before = F.aggregate(chunks, F.array(F.lit(0)), lambda done, i: F.concat(done, F.array(F.element_at(done, -1) + total(chunk(i)))))
+    place = lambda x, i: F.get(x, F.floor(i / CHUNK).cast("int"))
+    return let(before, lambda b: F.transform(sizes, lambda _, i: place(b, i) + total(F.slice(sizes, i - i % CHUNK + 1, i % CHUNK))))
+
+
 def _spans(text: Column, kind: str, pattern: str, wanted) -> Column:
     """Matches as structs (start, rank, kind, end, body). The texts between the matches give their places."""
     rank = [*FORMS, "entropy"].index(kind)
 
     def place(found: Column) -> Column:
-        def step(done: Column, x: Column) -> Column:
-            start = done["at"] + F.length(x["before"])
-            end = start + F.length(x["body"])
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), x["body"].alias("body"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        def span(x: Column, at: Column) -> Column:
+            start = at + F.length(x["before"])
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (start + F.length(x["body"])).alias("end"), x["body"].alias("body"))
 
         parts = F.arrays_zip(F.slice(F.split(text, pattern), 1, F.size(found)).alias("before"), found.alias("body"))
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), _none().alias("spans")), step, lambda done: done["spans"])
+        sizes = lambda p: F.transform(p, lambda x: F.length(x["before"]) + F.length(x["body"]))
+        return let(parts, lambda p: F.zip_with(p, let(sizes(p), _starts), span))
 
     spans = F.filter(let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place), wanted)
     return F.when(text.rlike(pattern), spans).otherwise(_none())
@@ -59,6 +71,11 @@ def _weight(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)))).otherwise(F.lit(0.0))
 
 
+def _change(count: Column, window: int) -> Column:
+    """What one more of a character adds to the sum of c * log2(c)."""
+    return F.element_at(F.array(*(F.lit((c + 1) * math.log2(c + 1) - (c * math.log2(c) if c else 0)) for c in range(window))), count + 1)
+
+
 def _count(text: Column, char: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, char, F.lit("")))
 
@@ -72,26 +89,31 @@ def random_part(body: Column, window: int = WINDOW) -> Column:
     least = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         least = F.when(body.rlike(pattern), F.lit(bits)).otherwise(least)
-    char = lambda i: F.substr(body, i + 1, F.lit(1))
     opening = F.substr(body, F.lit(1), F.lit(window))
     start = F.aggregate(
         F.array_distinct(F.split(opening, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", F.lit(0.0)).otherwise(_weight(_count(opening, c)))
     )
 
     def scan(begin: Column) -> Column:
-        bits, most = begin["sum"], begin["most"]
-        hot = bits <= most
-        state = F.struct(bits.alias("sum"), F.when(hot, F.lit(0)).alias("first"), F.when(hot, F.lit(0)).alias("last"))
-
-        def step(s: Column, i: Column) -> Column:  # the window moves to place i
-            kept = F.substr(body, i + 1, F.lit(window - 1))
-            old, new = _count(kept, char(i - 1)), _count(kept, char(i + (window - 1)))
-            total = s["sum"] - _weight(old + 1) + _weight(old) - _weight(new) + _weight(new + 1)
-            now = total <= most
-            return F.struct(total.alias("sum"), F.coalesce(s["first"], F.when(now, i)).alias("first"), F.when(now, i).otherwise(s["last"]).alias("last"))
-
-        places = F.filter(F.sequence(F.lit(0), F.greatest(F.length(body) - window, F.lit(0))), lambda i: i > 0)
-        return F.aggregate(places, state, step, lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"].alias("first"), (s["last"] + window).alias("last"))))
+        hot = begin["sum"] <= begin["most"]
+        first, last = F.when(hot, F.lit(0)), F.when(hot, F.lit(0))
+        state = F.struct(F.lit(0).alias("at"), begin["sum"].alias("sum"), opening.alias("seen"), first.alias("first"), last.alias("last"))
+
+        def step(s: Column, new: Column) -> Column:  # the window moves by one character
+            kept, at = F.substr(s["seen"], F.lit(2), F.lit(window)), s["at"] + 1
+            gone, come = _count(kept, F.substr(s["seen"], F.lit(1), F.lit(1))), _count(kept, new)
+            total = s["sum"] - _change(gone, window) + _change(come, window)
+            now = total <= begin["most"]
+            return F.struct(
+                at.alias("at"), total.alias("sum"), F.concat(kept, new).alias("seen"), F.coalesce(s["first"], F.when(now, at)).alias("first"),
+                F.when(now, at).otherwise(s["last"]).alias("last"),
+            )
+
+        rest = F.split(F.substr(body, F.lit(window + 1), F.length(body)), "")
+        return F.aggregate(
+            F.filter(rest, lambda c: c != ""), state, step,
+            lambda s: F.when(s["first"].isNotNull(), F.struct(s["first"].alias("first"), (s["last"] + window).alias("last"))),
+        )
 
     most = window * (F.log2(F.lit(float(window))) - least) + 1e-9
     return let(F.struct(start.alias("sum"), most.alias("most")), scan)
