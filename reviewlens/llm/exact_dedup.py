@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.native import stored, text_of
+from reviewlens.llm.native import among, stored, text_of
 
 
 def without_space(text: Column) -> Column:
@@ -52,7 +52,7 @@ def exact_duplicates(
     texts = source.select("id", F.length("text").alias("n_points"), without_space(F.col("text")).alias("body"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("body", 256))).withColumn("key", key(F.col("digest")))
     collided = stored(
-        texts.join(shared, "key", "left_semi")
+        among(texts, shared, "key")
         .groupBy("key")
         .agg(F.min("body").alias("first"), F.max("body").alias("last"))
         .where("first < last")
