@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.native import let, lower_ascii, stored, text_of
+from reviewlens.llm.native import among, let, lower_ascii, row_key, stored, text_of
 
 SPAN = 10  # words that a document and a benchmark item must share in a row
 GRAM = 6  # words per fingerprint
@@ -70,7 +70,7 @@ def benchmark_hits(
     source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     found = source.select("id", F.explode(let(_hashed(word_list(F.col("text"))), lambda h: prints(h, schemes))).alias("gram"))
     suspects = stored(found.join(wanted.distinct(), "gram", "left_semi").select("id").distinct(), "benchmark_suspects")
-    texts = source.join(suspects, "id", "left_semi").select("id", word_list(F.col("text")).alias("words"))
+    texts = among(source, suspects).select("id", word_list(F.col("text")).alias("words"))
 
     hits = None
     for s, g in schemes:
@@ -92,16 +92,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Returns one row per document: the id column, ``n_words``, ``n_hit`` (words inside any repeated window),
     ``n_items`` (items found), ``items`` (their ids as sorted texts), ``items_sha256`` (of these, comma-joined) and
     ``contaminated``. A null or empty text has no words and no hits; an empty benchmark hits nothing. Repeated
-    benchmark rows count once per item id. Rows that share an id share their hits. Other columns are ignored.
+    benchmark rows count once per item id. Rows that share an id share their hits; a row without an id has its own.
+    Other columns are ignored.
     """
-    hits = stored(benchmark_hits(docs, benchmark, id_col, text_col, **options), "benchmark_hits")
+    docs = docs.select(row_key(F.col(id_col), text_of(text_col)).alias("key"), text_of(text_col).alias("text"))
+    hits = stored(benchmark_hits(docs, benchmark, "key", "text", **options), "benchmark_hits")
     words = hits.select("id", F.explode(F.sequence("first", "last")).alias("word")).distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n_hit"))
     items = hits.groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    every = docs.select(F.col(id_col).alias("id"), F.size(word_list(text_of(text_col))).cast("long").alias("n_words"))
+    every = docs.select(F.col("key").alias("id"), F.size(word_list(F.col("text"))).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
     joined = every.join(words.join(items, "id"), "id", "left").withColumn("items", F.coalesce("items", none))
     return joined.select(
-        F.col("id").alias(id_col),
+        F.col("id.id").alias(id_col),
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),

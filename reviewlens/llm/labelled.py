@@ -25,6 +25,6 @@ def labelled_sample(
     rows = labels.where(train).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).where(F.col("_id").isNotNull())
     order = (F.xxhash64("_id"), F.col("_id"), F.col("label"))
     chosen = rows.where("label = 1").orderBy(*order).limit(rows_per_class).union(rows.where("label = 0").orderBy(*order).limit(rows_per_class))
-    joined = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-    found = joined.select("_id", text_of(text_col).alias("text"), "label", *(F.col(c).alias(f"_{c}") for c in extra)).toPandas()
+    texts = docs.select(F.col(id_col).alias("_id"), text_of(text_col).alias("text"), *(F.col(c).alias(f"_{c}") for c in extra))
+    found = texts.join(F.broadcast(chosen), "_id").toPandas()
     return found.sort_values(["_id", "text"], kind="stable", ignore_index=True)

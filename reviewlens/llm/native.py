@@ -25,6 +25,11 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """What names a row in joins: its id, or its text where it has none. Sorts by id, rows without one last."""
+    return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.when(id_.isNull(), F.xxhash64(text)).alias("text"))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once per row, also where ``use`` reads it inside a loop over an array."""
     return F.transform(F.array(value), lambda x: use(x))[0]
