@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import components
 from reviewlens.llm.decontaminate import grams
-from reviewlens.llm.native import let, lower_ascii, stored, text_of
+from reviewlens.llm.native import among, let, lower_ascii, scratch, stored, text_of
 from reviewlens.llm.words import mix, split_words
 from reviewlens.session import ship_package
 
@@ -113,8 +113,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, source: DataFrame, words: int
     likely = pairs.join(side(nodes, "a", "sketch"), "a").join(side(nodes, "b", "sketch"), "b")
     likely = stored(likely.where(_likely(F.col("sketch_a"), F.col("sketch_b"), similarity)).select("a", "b"), "likely_pairs")
     ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    texts = source.join(ids, "id", "left_semi")
-    sets = stored(_sets(texts, words, in_sql).dropDuplicates(["id"]), "shingle_sets")
+    sets = stored(_sets(among(source, ids), words, in_sql).dropDuplicates(["id"]), "shingle_sets")
     both = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - F.col("shared")
@@ -148,30 +147,10 @@ def _across(lists: DataFrame, similarity: int) -> DataFrame:
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: int = SIMILARITY,
-    in_sql: bool = False,
-) -> DataFrame:
-    """Groups of documents linked by the Jaccard similarity of their word shingles.
-
-    Words are what stands between ASCII white space, with A-Z in lower case. Two documents are linked if they share at
-    least ``similarity`` per cent of the shingles that either has. Groups are all that is linked, also through others.
-
-    Returns one row per input row: the id column, ``n_shingles``, ``component_id`` (the smallest id of its group) and
-    ``kept`` (true for that document). Texts of fewer words than a shingle are one shingle; null and empty texts have
-    none and stay alone. Rows that share an id must share their text. Other columns are ignored.
-
-    Equal sets are first reduced to one node. Inverted lists of retained sketch values then link every member of a
-    list to the list's smallest id, which settles large groups of copies without comparing all their pairs. Only
-    members of a list that are still apart after that are compared with each other; those of long lists, which come from
-    passages that many documents repeat, meet by their rarest shingles instead.
-
-    With ``in_sql``, shingles come from column expressions, and no Python runs on the executors.
-    """
-    ship_package(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+def _groups(source: DataFrame, words: int, similarity: int, in_sql: bool) -> DataFrame:
+    """``id``, ``n`` and ``component_id`` of every row of ``source``."""
     rows = stored(_sketches(source, words, in_sql), "sketches")
-    nodes = stored(rows.where("n > 0").groupBy("signature").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "distinct_sets")
+    nodes = stored(rows.where("n > 0 and id is not null").groupBy("signature").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "distinct_sets")
 
     lists = _lists(nodes)
     heads = lists.groupBy("key").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -185,7 +164,7 @@ def near_duplicates(
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"))
     apart = stored(placed.join(split.where("low < high").select("key", "members"), "key"), "split_lists")
     crowded = stored(apart.where(F.col("members") > LONG_LIST).select("id", "n", "component").distinct(), "crowded_sets")
-    texts = source.join(crowded, "id", "left_semi").dropDuplicates(["id"])
+    texts = among(source, crowded).join(crowded, "id", "left_semi").dropDuplicates(["id"])
     sets = stored(_sets(texts, words, in_sql), "shingle_sets")
     rare = stored(_by_rare_shingles(sets, similarity).join(crowded, "id"), "rare_shingles")
     rest = _across(apart.where(F.col("members") <= LONG_LIST).withColumn("place", F.lit(0)), similarity).union(_across(rare, similarity)).distinct()
@@ -198,7 +177,37 @@ def near_duplicates(
     final = nodes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     final = final.join(merged.select(F.col("id").alias("component"), F.col("component").alias("top")), "component", "left")
     final = final.select("signature", F.coalesce("top", "component").alias("component"))
-    placed = rows.join(final, "signature", "left").withColumn("component_id", F.coalesce("component", "id"))
-    return placed.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
-    )
+    return rows.join(final, "signature", "left").withColumn("component_id", F.coalesce("component", "id"))
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, similarity: int = SIMILARITY,
+    in_sql: bool = False,
+) -> DataFrame:
+    """Groups of documents linked by the Jaccard similarity of their word shingles.
+
+    Words are what stands between ASCII white space, with A-Z in lower case. Two documents are linked if they share at
+    least ``similarity`` per cent of the shingles that either has. Groups are all that is linked, also through others.
+
+    Returns one row per input row: the id column, ``n_shingles``, ``component_id`` (the smallest id of its group) and
+    ``kept`` (true for that document). Texts of fewer words than a shingle are one shingle; null and empty texts have
+    none and stay alone. Rows that share an id must share their text; a row without an id is only grouped with equal
+    sets. Other columns are ignored. A ``similarity`` below 80 is refused, as sketches could miss links there.
+
+    Equal sets are first reduced to one node. Inverted lists of retained sketch values then link every member of a
+    list to the list's smallest id, which settles large groups of copies without comparing all their pairs. Only
+    members of a list that are still apart after that are compared with each other; those of long lists, which come from
+    passages that many documents repeat, meet by their rarest shingles instead.
+
+    With ``in_sql``, shingles come from column expressions, and no Python runs on the executors.
+    """
+    if similarity < SIMILARITY:
+        raise ValueError(f"similarity must be {SIMILARITY} per cent or more")
+    ship_package(docs.sparkSession)
+    source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    with scratch(docs.sparkSession):
+        found = _groups(source, words, similarity, in_sql)
+        found = found.select(
+            F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+        )
+        return stored(found, "near_duplicates", result=True)
