@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.components import components
 from reviewlens.llm.decontaminate import grams
 from reviewlens.llm.native import among, let, lower_ascii, scratch, stored, text_of
+from reviewlens.llm.toxicity import batches_of
 from reviewlens.llm.words import mix, split_words
 from reviewlens.session import ship_package
 
@@ -20,11 +21,17 @@ WORDS = 5  # words per shingle
 SIMILARITY = 80  # per cent of the union that two linked sets share at least
 SKETCH = 48  # hash values that a sketch retains
 RUN = 3  # neighbouring retained values that make one key of the inverted lists
+TEXT_BYTES = 2_000_000  # of texts whose shingles a task hashes at a time
 LONG_LIST = 50  # members up to which those of a list are compared directly
 
 
 def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles; a text of fewer words has one of all its words."""
+    for part in batches_of(texts, TEXT_BYTES):
+        yield from _shingle_sets(texts[part], words)
+
+
+def _shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
     found = split_words(texts)
     grams = found.hashes.copy()
     for k in range(1, words):
