@@ -5,7 +5,9 @@ squares and cross products for every column pair), combined map-side. Spearman r
 distinct values per feature with counts; a global running total over it
 (range-partitioned, never a single-task window) gives each value its average
 rank, which is joined back to the rows (broadcast when the distinct table is
-checked to be small, else a skew-safe shuffle join).
+checked to be small, else a skew-safe shuffle join). Five of the nine features
+depend on the product alone. These are ranked on the product table, each
+product weighing as many rows as it has reviews, and reach the reviews in one join.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ FEATURES = [
     "overall_mean_product",
 ]
 
+REVIEW_FEATURES, PRODUCT_FEATURES = FEATURES[:4], FEATURES[4:]
+
 # The feature pairs whose single correlations the analysis reports.
 DEFAULT_PAIRS = [
     ("price", "overall_mean_product"),
@@ -49,26 +53,38 @@ PEARSON = "pearson"
 SPEARMAN = "spearman"
 
 
-def review_features(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One row per review of a catalogue product with the nine numeric features.
-
-    Product-level measures are joined at product grain first; the review-level
-    join then splits hot products over salts.
-    """
+def product_measures(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``asin`` and the features that depend on the product alone, for reviewed products of the catalogue."""
     stats = product_review_stats(reviews).select(
         "asin",
         "reviews_count_product",
         (F.col("overall_sum") / F.col("reviews_count_product")).alias("overall_mean_product"),
     )
-    products = catalogue.select("asin", "price", "sales_rank", "brand_cat").join(stats, "asin")
-    rows = lookup_join(
-        spread(prepare_reviews(reviews).select("asin", "overall", "unixReviewTime", "helpful_rate", "helpful_pos")),
-        products,
-        "asin",
-        counts=stats.select("asin", "reviews_count_product"),
-        count_col="reviews_count_product",
-    )
-    return rows.select(*FEATURES)
+    return catalogue.select("asin", "price", "sales_rank", "brand_cat").join(stats, "asin")
+
+
+def _with_products(reviews: DataFrame, products: DataFrame, counts: DataFrame) -> DataFrame:
+    """Reviews of the given products with their features; ``counts`` has ``asin`` and ``rows``. Hot products are split over salts."""
+    rows = spread(prepare_reviews(reviews).select("asin", *REVIEW_FEATURES))
+    return lookup_join(rows, products, "asin", counts=counts, count_col="rows").select(*FEATURES)
+
+
+def join_measures(reviews: DataFrame, measures: DataFrame) -> DataFrame:
+    """The nine features of every review, from stored ``product_measures``."""
+    return _with_products(reviews, measures, measures.select("asin", F.col("reviews_count_product").alias("rows")))
+
+
+def review_features(reviews: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row per review of a catalogue product with the nine numeric features."""
+    return join_measures(reviews, product_measures(reviews, catalogue))
+
+
+def feature_ranks(reviews: DataFrame, measures: DataFrame) -> DataFrame:
+    """The ranks of all nine features over the reviews, those of ``product_measures`` taken at product level."""
+    weighed = measures.withColumn("rows", F.col("reviews_count_product"))
+    ranks = average_ranks(weighed, PRODUCT_FEATURES, "rows", ["asin", "rows"]).checkpoint()
+    rows = _with_products(reviews, ranks.drop("rows"), ranks.select("asin", "rows"))
+    return average_ranks(rows, REVIEW_FEATURES, keep=PRODUCT_FEATURES).select(*FEATURES)
 
 
 def _moments(df: DataFrame, cols: list[str]) -> dict:
@@ -108,23 +124,27 @@ def correlation_rows(df: DataFrame, cols: list[str], pairs: list[tuple[str, str]
     return [(a, b, corr(a, b)) for a, b in pairs]
 
 
-def average_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace each column by its rank over all rows, tied values sharing their average rank."""
-    total = df.count()
+def average_ranks(df: DataFrame, cols: list[str], weight: str | None = None, keep: list[str] | tuple = ()) -> DataFrame:
+    """Replace each column by its rank over all rows, tied values sharing their average rank.
+
+    A row counts as ``weight`` equal rows. The columns in ``keep`` stay as they are, and others go.
+    """
+    rows = F.col(weight) if weight else F.lit(1).cast("long")
+    total = df.agg(F.sum(rows)).first()[0] or 0
     long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])).alias("p")
-    ).select("p.f", "p.v")
-    counts = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("cnt"))
+        rows.alias("w"), F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)])).alias("p")
+    ).select("w", "p.f", "p.v")
+    counts = long.groupBy("f", "v").agg(F.sum("w").alias("cnt"))
     ranked = with_running_total(counts, ["f", "v"], "cnt", "before").select(
         "f", "v", "cnt", (F.col("before") - F.col("f") * F.lit(total) + (F.col("cnt") + 1) / 2.0).alias("rank")
-    ).persist()
-    out = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    ).checkpoint()
+    out = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols])
     all_small = is_small(ranked)
     for i, c in enumerate(cols):
         table = ranked.filter(F.col("f") == i).select(F.col("v").alias(c), F.col("rank").alias(f"_r{i}"), "cnt")
         sizes = table.select(c, "cnt")
         out = out.join(F.broadcast(table.drop("cnt")), c) if all_small else lookup_join(out, table.drop("cnt"), c, "inner", counts=sizes, count_col="cnt")
-    return out.select(*[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
+    return out.select(*keep, *[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
 
 
 def correlation_matrix(features: DataFrame, method: str = PEARSON, cols: list[str] = FEATURES) -> DataFrame:

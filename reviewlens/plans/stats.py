@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import prepare, stats
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL, PREPARED_REVIEWS_SQL
@@ -14,13 +15,24 @@ from reviewlens.sources import stored, tables
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine numeric features, one row per review of a catalogue product."""
+    return stats.join_measures(tables.reviews(spark, data_dir), _stored_measures(spark, data_dir))
+
+
+def _stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of products, written once: the size check of the join and the join itself both read them."""
     catalogue = prepare.prepare_catalogue(tables.meta(spark, data_dir), text=False)
-    return stats.review_features(tables.reviews(spark, data_dir), catalogue)
+    return stored.write_parquet(stats.product_measures(tables.reviews(spark, data_dir), catalogue), job_dir(spark, "product_measures", data_dir))
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_features(spark: SparkSession, data_dir: str, measures: DataFrame | None = None) -> DataFrame:
     """The features, written once for jobs that pass over them several times."""
-    return stored.write_parquet(review_features(spark, data_dir), job_dir(spark, "review_features", data_dir))
+    measures = _stored_measures(spark, data_dir) if measures is None else measures
+    return stored.write_parquet(stats.join_measures(tables.reviews(spark, data_dir), measures), job_dir(spark, "review_features", data_dir))
+
+
+def _spearman(spark: SparkSession, data_dir: str, measures: DataFrame) -> DataFrame:
+    ranks = stored.write_parquet(stats.feature_ranks(tables.reviews(spark, data_dir), measures), job_dir(spark, "feature_ranks", data_dir))
+    return stats.correlation_matrix(ranks).withColumn("method", F.lit(stats.SPEARMAN))
 
 
 def pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +48,13 @@ def correlation_matrix_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """9 x 9 Spearman rank-correlation matrix in long format (col_a, col_b, corr)."""
-    return stats.correlation_matrix(_stored_features(spark, data_dir), stats.SPEARMAN).drop("method")
+    return _spearman(spark, data_dir, _stored_measures(spark, data_dir)).drop("method")
 
 
 def correlation_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both matrices over feature rows computed once."""
-    features = _stored_features(spark, data_dir)
-    return stats.correlation_matrix(features, stats.PEARSON).unionByName(stats.correlation_matrix(features, stats.SPEARMAN))
+    """Both matrices, over product measures computed once."""
+    measures = _stored_measures(spark, data_dir)
+    return stats.correlation_matrix(_stored_features(spark, data_dir, measures)).unionByName(_spearman(spark, data_dir, measures))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

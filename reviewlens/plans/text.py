@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import NOUN_ADJECTIVE_TAGS, NOUN_TAGS
-from reviewlens.operators import prepare, segments, tagger, text_mining
-from reviewlens.session import job_dir, shared_dir
+from reviewlens.operators import context_tagger, prepare, segments, text_mining
+from reviewlens.session import job_dir
 from reviewlens.operators.rankings import most_reviewed_products, product_review_stats, rating_polarity
 from reviewlens.operators.relational import products_in
 from reviewlens.plans import segments as segment_jobs
+from reviewlens.plans import tagging
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL
 from reviewlens.plans.segments import POPULAR_FEATURES_SQL
 from reviewlens.sources import stored, tables
@@ -278,29 +279,24 @@ def review_length_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_mining.review_length_effect(tables.reviews(spark, data_dir), tables.stop_words(spark, data_dir))
 
 
-def tag_tokens_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Part-of-speech tags from a context-sensitive tagger trained on the catalogue and review text.
+def tag_tokens_model(spark: SparkSession, data_dir: str, taggers: str | None = None) -> DataFrame:
+    """Part-of-speech tags from a tagger that reads words in context, trained on tagged sentences.
 
-    One row per cleaned token of every catalogue product (source 'catalogue')
-    and every review row (source 'review'), with its 0-based position.
+    One row per cleaned token of every catalogue product (source 'catalogue') and every review row (source 'review'),
+    with its 0-based position. ``taggers`` is the folder of that name that ``train_pos_tagger`` has stored; without it,
+    a tagger is trained first. Token lists are tagged whole where they are read, so no token is shuffled.
     """
-    shared_dir(spark)
-    lexicon = tables.lexicon(spark, data_dir)
     stops = tables.stop_words(spark, data_dir)
-    catalogue = tagger.lexicon_tagged(text_mining.catalogue_tokens(_catalogue(spark, data_dir), stops), lexicon, ["asin"])
-    reviews = tagger.lexicon_tagged(
-        text_mining.review_tokens(tables.reviews(spark, data_dir), stops), lexicon, ["reviewerID", "asin", "unixReviewTime"]
-    )
-    catalogue, reviews = catalogue.checkpoint(), reviews.checkpoint()
-    model = tagger.train_tagger(catalogue.select("tokens", "known").unionByName(reviews.select("tokens", "known")))
-    cat_tags = tagger.tag_with_model(catalogue, model, ["asin"]).select(
-        F.lit("catalogue").alias("source"), "asin", F.lit(None).cast("string").alias("reviewerID"),
-        F.lit(None).cast("bigint").alias("unixReviewTime"), "position", "token", "tag",
-    )
-    review_tags = tagger.tag_with_model(reviews, model, ["reviewerID", "asin", "unixReviewTime"]).select(
-        F.lit("review").alias("source"), "asin", "reviewerID", "unixReviewTime", "position", "token", "tag"
-    )
-    return cat_tags.unionByName(review_tags)
+    catalogue = text_mining.catalogue_tokens(_catalogue(spark, data_dir), stops)
+    reviews = text_mining.review_tokens(tables.reviews(spark, data_dir), stops)
+    none = {"reviewerID": F.lit(None).cast("string"), "unixReviewTime": F.lit(None).cast("bigint")}
+    parts = [catalogue.select("asin", "tokens").withColumns(none).withColumn("source", F.lit("catalogue")), reviews.withColumn("source", F.lit("review"))]
+    keys = ["source", "asin", "reviewerID", "unixReviewTime"]
+    rows = parts[0].select(*keys, "tokens").union(parts[1].select(*keys, "tokens")).where(F.size("tokens") > 0)
+    model = spark.read.parquet(taggers) if taggers else tagging.whole_tagger(spark, data_dir)
+    tagged = context_tagger.tag_sentences(rows.withColumn("fold", F.lit(-1)), model.where("fold = -1"))
+    found = tagged.select(*keys, F.posexplode(F.arrays_zip("tokens", "predicted")).alias("position", "t"))
+    return found.select(*keys, "position", F.col("t.tokens").alias("token"), F.col("t.predicted").alias("tag"))
 
 REVIEW_LENGTH_EFFECT_SQL = "WITH" + REVIEW_TOKENS_FRAGMENT_SQL + """
 SELECT CASE WHEN len(tokens) < 10 THEN '<10' WHEN len(tokens) < 25 THEN '10-25' WHEN len(tokens) < 50 THEN '25-50'

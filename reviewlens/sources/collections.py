@@ -11,22 +11,45 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 CORRUPT = "_corrupt_record"
 
 
-def _one_object(line: str, schema: StructType) -> Column:
-    """Whether a line holds one JSON object and nothing else, with strings where the schema has strings.
+def _one_object(line: str) -> Column:
+    """Whether a line holds one JSON object and nothing else.
 
     Between brackets, text after the object breaks the syntax, and a second object makes a second element.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     kind = lambda path: F.schema_of_variant(F.try_variant_get(listed, path, "variant"))
-    fits = F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & kind("$[1]").isNull()
-    for field in schema.fields:
-        if isinstance(field.dataType, StringType):
-            fits = fits & F.coalesce(kind(f"$[0].{field.name}"), F.lit("VOID")).isin("STRING", "VOID")
+    return F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & kind("$[1]").isNull()
+
+
+def _untyped(kind: DataType) -> DataType:
+    """The type with its strings left as they are in the JSON text: read as strings, numbers and objects would pass too."""
+    if isinstance(kind, StringType):
+        return VariantType()
+    if isinstance(kind, ArrayType):
+        return ArrayType(_untyped(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(kind.keyType, _untyped(kind.valueType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _untyped(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def _holds_strings(value: Column, kind: DataType) -> Column:
+    """Whether an ``_untyped`` value has strings or nulls wherever the type has strings, inside lists and maps too."""
+    if isinstance(kind, StringType):
+        return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.forall(value, lambda x: _holds_strings(x, kind.elementType)), F.lit(True))
+    if isinstance(kind, MapType):
+        return _holds_strings(F.map_values(value), ArrayType(kind.valueType))
+    fits = F.lit(True)
+    for field in kind.fields if isinstance(kind, StructType) else ():
+        fits = fits & _holds_strings(value[field.name], field.dataType)
     return fits
 
 
@@ -36,8 +59,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     parsed = lines.select(
         F.col("value").alias("_line"),
         F.from_json("value", with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("_doc"),
+        F.from_json("value", _untyped(schema)).alias("_raw"),
     )
-    bad = ~_one_object("_line", schema) | F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
+    bad = ~_one_object("_line") | ~_holds_strings(F.col("_raw"), schema) | F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
     return parsed.select(
         *[F.when(~bad, F.col(f"_doc.{f.name}")).alias(f.name) for f in schema.fields],
         F.when(bad, F.col("_line")).alias(CORRUPT),

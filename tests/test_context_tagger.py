@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 
 from reviewlens import schemas
-from reviewlens.plans import tagging
+from reviewlens.operators import text_mining
+from reviewlens.plans import tagging, text
+from reviewlens.sources import tables
 
 
 def test_tagger_halves_the_errors_of_the_most_frequent_tag(spark, sf_dir, tmp_path):
@@ -31,3 +33,14 @@ def test_unusable_and_empty_sentences(spark, tmp_path):
     found = tagging.train_pos_tagger(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert [tuple(r) for r in found] == [(3, 1, "a", "DT", "NN")]
     assert sorted(r["sentence_id"] for r in spark.read.parquet(f"{tmp_path}/out/unusable").collect()) == [0, 1]
+
+
+def test_tokens_of_products_and_reviews_are_tagged_in_place(spark, small_dir, tmp_path):
+    tagging.train_pos_tagger(spark, small_dir, str(tmp_path))
+    tagged = text.tag_tokens_model(spark, small_dir, f"{tmp_path}/taggers")
+    assert "Exchange hashpartitioning(token" not in tagged._jdf.queryExecution().toString()
+    stops = tables.stop_words(spark, small_dir)
+    wanted = text_mining.review_tokens(tables.reviews(spark, small_dir), stops).selectExpr("sum(greatest(size(tokens), 0))").first()[0]
+    counts = {r["source"]: r["count"] for r in tagged.groupBy("source").count().collect()}
+    assert counts["review"] == wanted and counts["catalogue"] > 0
+    assert tagged.select("tag").distinct().count() > 5 and tagged.where("tag is null").isEmpty()

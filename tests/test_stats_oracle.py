@@ -2,6 +2,7 @@
 
 import pytest
 
+from reviewlens.operators.stats import SPEARMAN, correlation_matrix
 from reviewlens.plans import stats as S
 from tests.compare import assert_rows_match
 
@@ -33,3 +34,10 @@ def test_matrix_is_symmetric_with_unit_diagonal(spark, sf_dir):
             assert value == 1.0
         if value is not None:
             assert -1.0 <= value <= 1.0
+
+
+def test_product_ranks_by_weight_equal_ranks_over_reviews(spark, sf_dir):
+    features = S.review_features(spark, sf_dir).checkpoint()
+    over_rows = {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(features, SPEARMAN).collect()}
+    found = {(r.col_a, r.col_b): r["corr"] for r in S.correlation_matrix_spearman(spark, sf_dir).collect()}
+    assert found == pytest.approx(over_rows, abs=1e-9)
