@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.decontaminate import contamination
+from reviewlens.llm.decontaminate import SPAN, contamination, word_list
 from reviewlens.llm.line_dedup import remove_boilerplate
-from reviewlens.llm.native import stored
+from reviewlens.llm.native import scratch, stored
 from reviewlens.llm.near_dedup import near_duplicates
 from reviewlens.llm.packing import pack_documents
 from reviewlens.llm.toxicity import toxicity
@@ -42,8 +42,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat nothing of the benchmark."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("contaminated"))
+    """Documents that repeat no passage of the benchmark. Items too short for one are left out: a few common words would
+    remove nearly every document."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    passages = benchmark.where(F.size(word_list(F.coalesce("text", F.lit("")))) >= SPAN)
+    return _without(docs, contamination(docs, passages).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,5 +67,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table of a data folder."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"pipeline_{name.replace(' ', '_')}")
+        with scratch(spark):
+            docs = stored(stage(spark, docs, data_dir), f"pipeline_{name.replace(' ', '_')}", result=True)
     return docs
