@@ -7,20 +7,22 @@ hash of row content, and the dimension side (one row per key) is repeated once
 per salt. The hot-key list is bounded by construction (at most
 ``max_hot_keys`` entries), so it is safe to broadcast.
 
-``lookup_join`` broadcasts a dimension only after checking its row count and
-falls back to the salted shuffle join beyond that bound.
+``lookup_join`` broadcasts a dimension only after checking its rows and bytes
+and falls back to the salted shuffle join beyond these bounds.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, MapType, StringType, StructField, StructType
 
 # Largest dimension broadcast without a shuffle, in rows.
 BROADCAST_ROWS = 200_000
+# Largest dimension broadcast, in bytes of its values.
+BROADCAST_BYTES = 100_000_000
 # Rows of one key that one task should take at most in a salted join.
 ROWS_PER_SALT = 2_000_000
 # Largest number of keys given salts; keeps the hot-key list broadcastable.
@@ -33,10 +35,29 @@ def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
     return rows if len(rows) <= max_rows else None
 
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default :data:`BROADCAST_ROWS`)."""
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values: texts by length, nested values by that of their JSON form, and 8 for any other."""
+    size = F.lit(0)
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            size += 8
+            continue
+        size += F.coalesce(F.octet_length(value), F.lit(0))
+    return size.cast("long")
+
+
+def is_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most so many rows (default :data:`BROADCAST_ROWS`) and bytes (:data:`BROADCAST_BYTES`).
+
+    Only the first ``max_rows`` + 1 rows are measured.
+    """
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
+    max_bytes = BROADCAST_BYTES if max_bytes is None else max_bytes
+    rows, size = df.select(row_bytes(df).alias("size")).limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_salt: int | None = None, max_hot_keys: int | None = None) -> DataFrame:

@@ -155,9 +155,32 @@ def top_terms_per(counts: DataFrame, key: str, k: int = 100) -> DataFrame:
     return counts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
 
-def top_ngrams(tokens: DataFrame, n: int = 5, k: int = 100) -> DataFrame:
-    """The ``k`` most common n-grams, ties to the smaller n-gram token by token."""
-    return ngram_counts(tokens, n=n).orderBy(F.desc("ngram_count"), F.asc("ngram")).limit(k)
+# Hash buckets that n-grams are counted in first, and how many of the fullest are then counted by n-gram.
+NGRAM_BUCKETS = 1 << 22
+FULL_BUCKETS = 10_000
+
+
+def top_ngrams(tokens: DataFrame, n: int = 5, k: int = 100, buckets: int = NGRAM_BUCKETS, full: int = FULL_BUCKETS) -> DataFrame:
+    """The ``k`` most common n-grams, ties to the smaller n-gram token by token, without shuffling every n-gram.
+
+    A first pass counts n-grams per hash bucket. No n-gram is more common than its bucket is full, so the fullest bucket
+    left out bounds what is missed. The second pass counts the n-grams of the ``full`` fullest buckets. If the last of
+    the top ``k`` isn't above the bound, all n-grams are counted. The result always equals a full count. ``tokens`` is
+    read up to three times and should be stored.
+    """
+    grams = tokens.select(F.explode(ngrams(F.col("tokens"), n)).alias("ngram"))
+    bucket = F.pmod(F.xxhash64("ngram"), F.lit(buckets)).alias("bucket")
+    fill = grams.select(bucket).groupBy("bucket").agg(F.count(F.lit(1)).alias("fill"))
+    fullest = fill.orderBy(F.desc("fill"), "bucket").limit(full + 1).collect()
+    bound = fullest[full].fill if len(fullest) > full else 0
+    kept = tokens.sparkSession.createDataFrame([(row.bucket,) for row in fullest[:full]], "bucket long")
+    likely = grams.select("ngram", bucket).join(F.broadcast(kept), "bucket", "left_semi")
+    counts = likely.groupBy("ngram").agg(F.count(F.lit(1)).alias("ngram_count"))
+    order = [F.desc("ngram_count"), F.asc("ngram")]
+    top = counts.orderBy(*order).limit(k).collect()
+    if bound and (len(top) < k or top[-1].ngram_count <= bound):
+        return ngram_counts(tokens, n=n).orderBy(*order).limit(k)
+    return tokens.sparkSession.createDataFrame(top, counts.schema).orderBy(*order)
 
 
 # Upper bounds of review length bands, in cleaned tokens; the last band is open-ended.

@@ -66,14 +66,13 @@ def _long_rows(report: str, df: DataFrame) -> DataFrame:
 
 
 def publish_rankings(reviews: DataFrame, meta: DataFrame, out_dir: str, missing: str = IMPUTE) -> DataFrame:
-    """Write the ten rankings of these tables as CSV reports ``df_1`` .. ``df_10`` and return them in long form.
+    """Write the ten rankings of these tables as files ``df_1.csv`` .. ``df_10.csv`` and return them in long form.
 
     The inputs (the prepared catalogue and the per-product and per-reviewer
     review measures) are computed once and persisted for all ten; no
     review-level rows are cached. The reports are then written by concurrent
-    Spark jobs. A report whose write
-    committed is kept and read back, so a rerun after a stop completes only
-    the missing reports.
+    Spark jobs. A report that is there is kept
+    and read back, so a rerun after a stop completes only the missing reports.
     """
     spark = reviews.sparkSession
     digits = 2 if missing == DROP else None
@@ -83,9 +82,9 @@ def publish_rankings(reviews: DataFrame, meta: DataFrame, out_dir: str, missing:
     frames = _ranking_frames(product_stats, reviewer_stats, catalogue, missing)
 
     def publish(report: str, name: str) -> tuple[str, str, StructType]:
-        path = f"{out_dir}/{report}"
+        path = f"{out_dir}/{report}.csv"
         frame = frames[name]()
-        if not stored.committed(spark, path):
+        if not stored.exists(spark, path):
             reports.write_report_csv(frame, path)
         return report, path, frame.schema
 
@@ -130,9 +129,9 @@ def report_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     stats = rankings.product_review_stats(tables.reviews(spark, data_dir))
     catalogue = prepare.prepared_catalogue(tables.meta(spark, data_dir), DROP, text=False)
     ranking = rankings.most_reviewed_brands(stats, catalogue, k=None, missing=DROP)
-    reports.write_report_csv(ranking, f"{out}/report", k)
+    reports.write_report_csv(ranking, f"{out}/report.csv", k)
     schema = StructType([StructField("brand", StringType()), StructField("reviews_count_brand", LongType())])
-    return reports.read_report_csv(spark, f"{out}/report", schema)
+    return reports.read_report_csv(spark, f"{out}/report.csv", schema)
 
 
 # Each dashboard worksheet: its title, the report it reads, and the measure that sorts it, largest first or not.

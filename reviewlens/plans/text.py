@@ -129,7 +129,8 @@ def complaint_phrases_by_product(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_complaint_ngrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The 100 most common five-word phrases across helpful negative reviews of all products."""
-    return text_mining.top_ngrams(_complaint_tokens(spark, data_dir, None), k=k)
+    tokens = _complaint_tokens(spark, data_dir, None).select("tokens")
+    return text_mining.top_ngrams(stored.write_parquet(tokens, job_dir(spark, "complaint_tokens", data_dir)), k=k)
 
 
 def product_issue_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def files_of(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its own form."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -19,7 +20,7 @@ def _fs(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    fs, p = _fs(spark, path)
+    fs, p = files_of(spark, path)
     return bool(fs.exists(p))
 
 
@@ -30,7 +31,7 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of folder ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = files_of(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))

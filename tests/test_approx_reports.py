@@ -45,7 +45,7 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     rows = [(' Acme, "Pro" ', 3), ("Café ", 2), ("0042", 1), ("plain", 0)]
     df = spark.createDataFrame(rows, "brand string, reviews_count_brand long")
     reports.write_report_csv(df, str(tmp_path / "r"), 3)
-    assert len([f for f in os.listdir(tmp_path / "r") if f.endswith(".csv")]) == 1
+    assert os.path.isfile(tmp_path / "r")
     back = reports.read_report_csv(spark, str(tmp_path / "r"), df.schema).collect()
     assert [tuple(r) for r in back] == rows[:3]
 
@@ -59,7 +59,7 @@ def test_run_rankings_matches_rankings_and_resumes(spark, sf_dir, tmp_path):
     out = str(tmp_path / "reports")
     # A finished report from an earlier, stopped run stays whole.
     stats = rankings.product_review_stats(tables.reviews(spark, sf_dir))
-    reports.write_report_csv(rankings.most_reviewed_products(tables.reviews(spark, sf_dir), 3), f"{out}/df_1")
+    reports.write_report_csv(rankings.most_reviewed_products(tables.reviews(spark, sf_dir), 3), f"{out}/df_1.csv")
     result = report_jobs.run_rankings(spark, sf_dir, out)
     from reviewlens.schemas import RANKING_REPORT
 

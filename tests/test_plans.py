@@ -37,7 +37,7 @@ def test_review_scan_reads_only_the_key(spark, sf_dir):
 
 
 def test_complaint_filters_reach_the_scan(spark, sf_dir):
-    plan = plan_of(text.top_complaint_ngrams(spark, sf_dir))
+    plan = plan_of(text.complaint_phrases_by_product(spark, sf_dir))
     assert "LessThan(overall,3.0)" in plan
     assert "EvalPython" not in plan
 

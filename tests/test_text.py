@@ -1,5 +1,8 @@
 """Text cleaning, stop words, tags and n-grams on small made-up strings."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_tokens, drop_words, ngrams
@@ -52,3 +55,22 @@ def test_drop_words_keeps_other_repeats(spark):
 def test_clean_tokens_on_empty_text(spark):
     df = spark.createDataFrame([("",), ("   ",)], "t string")
     assert [r.t for r in df.select(clean_tokens(F.col("t")).alias("t")).collect()] == [[], []]
+
+
+@pytest.mark.parametrize(("buckets", "full"), [(1 << 22, 10_000), (1 << 22, 8), (64, 16), (4, 1), (1, 1)])
+@pytest.mark.parametrize("k", [1, 5, 1000])
+def test_top_ngrams_equal_a_full_count(spark, buckets, full, k):
+    rng = random.Random(buckets + full)
+    rows = [([rng.choice("aaaabbcdef") for _ in range(rng.randrange(9))],) for _ in range(300)]
+    tokens = spark.createDataFrame([*rows, (None,)], "tokens array<string>")
+    counts = {}
+    for (row,) in rows:
+        for i in range(len(row) - 1):
+            counts[tuple(row[i : i + 2])] = counts.get(tuple(row[i : i + 2]), 0) + 1
+    expected = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:k]
+    found = text_mining.top_ngrams(tokens, n=2, k=k, buckets=buckets, full=full).collect()
+    assert [(tuple(r.ngram), r.ngram_count) for r in found] == expected
+
+
+def test_top_ngrams_of_no_text(spark):
+    assert text_mining.top_ngrams(spark.createDataFrame([], "tokens array<string>")).collect() == []
