@@ -1,4 +1,4 @@
-"""Stored tables in the shared work folder: plain writes and merge-on-read keyed tables.
+"""Stored tables in the shared work folder: plain ones, and keyed ones that take batches.
 
 Every write is a Spark write whose ``_SUCCESS`` marker commits it; readers
 only use committed writes, so a stop in the middle of a write leaves earlier
@@ -43,72 +43,19 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-class MergeOnReadTable:
-    """A keyed table kept as a base snapshot plus an append-only log of batches.
-
-    Writing a batch costs only the batch: it is appended under its batch id,
-    and appending an id that is already committed is skipped, so a replayed
-    batch lands once. Reading reduces base and log to one row per key: the
-    row with the greatest ``order`` columns, a later batch winning ties. The
-    reduction is an aggregation combined map-side, so a hot key never gathers
-    its rows in one task. :meth:`compact` folds the log into a new base.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.order = order
-
-    def _log(self) -> str:
-        return f"{self.path}/log"
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch to a table in batches. A batch that is there already is not written again, so replays land once."""
+    part = f"{path}/batch={batch_id}"
+    if not committed(df.sparkSession, part):
+        df.write.mode("overwrite").parquet(part)
 
-    def batches(self) -> list[int]:
-        names = [n for n in list_names(self.spark, self._log()) if n.startswith("batch=")]
-        return sorted(int(n.split("=", 1)[1]) for n in names if committed(self.spark, f"{self._log()}/{n}"))
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        part = f"{self._log()}/batch={batch_id}"
-        if committed(self.spark, part):
-            return
-        df.write.mode("overwrite").parquet(part)
+def current_rows(spark: SparkSession, path: str, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """One row per key of a table in batches: that with the greatest ``order`` columns, and of these the latest batch's.
 
-    def _base(self) -> tuple[int, str] | None:
-        names = [n for n in list_names(self.spark, f"{self.path}/base") if n.startswith("through=")]
-        done = [int(n.split("=", 1)[1]) for n in names if committed(self.spark, f"{self.path}/base/{n}")]
-        if not done:
-            return None
-        through = max(done)
-        return through, f"{self.path}/base/through={through}"
-
-    def read(self) -> DataFrame | None:
-        base = self._base()
-        through = base[0] if base else -1
-        batches = [b for b in self.batches() if b > through]
-        parts = []
-        if base:
-            parts.append(self.spark.read.parquet(base[1]).withColumn("_batch", F.lit(through)))
-        if batches:
-            # One scan over the log; a failed write leaves no visible files, and
-            # batches are committed in order, so the range holds committed ones.
-            log = self.spark.read.option("basePath", self._log()).parquet(self._log())
-            in_range = (F.col("batch") > through) & (F.col("batch") <= max(batches))
-            parts.append(log.filter(in_range).withColumnRenamed("batch", "_batch"))
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.struct(*self.order, "_batch")).alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-    def compact(self) -> None:
-        """Write the current table as a new base covering every committed batch."""
-        batches = self.batches()
-        if not batches:
-            return
-        through = max(batches)
-        path = f"{self.path}/base/through={through}"
-        if not committed(self.spark, path):
-            self.read().write.mode("overwrite").parquet(path)
+    Rows are reduced before the shuffle, so a hot key never gathers them in one task.
+    """
+    rows = spark.read.option("basePath", path).parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*(order or []), "batch")).alias("latest"))
+    return latest.select(*keys, "latest.*")

@@ -3,8 +3,8 @@
 Each job runs its stream over everything available (``availableNow``) and
 returns the resulting table. Progress and aggregation state live in a
 checkpoint under the job's folder; outputs are either a file sink (exactly
-once by its own log) or a merge-on-read table to which each micro-batch is
-appended once under its batch id (latest row per key wins on read).
+once by its own log) or a table to which each micro-batch is added once under
+its batch id (the latest row per key wins on read).
 Running a job again with the same ``out_dir`` resumes from the checkpoint:
 rows already processed are not counted or emitted twice.
 """
@@ -14,16 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens import schemas
 from reviewlens.functions.columns import NO_BRAND, helpful_pos
 from reviewlens.operators import prepare, versions
-from reviewlens.plans.delivery import UPSERT_REVIEW_VERSIONS_SQL
+from reviewlens.plans.delivery import UPSERT_REVIEW_VERSIONS_SQL, current_reviews
 from reviewlens.plans.preparation import PREPARED_CATALOGUE_SQL
 from reviewlens.session import job_dir
 from reviewlens.sources import literals, stored, tables
-from reviewlens.plans.delivery import review_table
-from reviewlens.sources.stored import MergeOnReadTable
-from reviewlens.streaming.sources import append_batches, run_available, table_stream
+from reviewlens.streaming.sources import into_batches, run_available, table_stream
 
 
 def _catalogue_snapshot(spark: SparkSession, data_dir: str, out: str, columns: list[str]) -> DataFrame:
@@ -38,11 +35,10 @@ def _catalogue_snapshot(spark: SparkSession, data_dir: str, out: str, columns: l
 def streaming_product_review_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running review count per product over a review stream."""
     out = out_dir or job_dir(spark, "streaming_product_review_counts", data_dir)
-    table = MergeOnReadTable(spark, f"{out}/counts", ["asin"], [])
     counts = table_stream(spark, data_dir, "reviews").groupBy("asin").agg(F.count(F.lit(1)).alias("reviews_count_product"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(into_batches(f"{out}/counts"))
     run_available(writer, f"{out}/checkpoint", "product_review_counts")
-    return table.read()
+    return stored.current_rows(spark, f"{out}/counts", ["asin"])
 
 
 def streaming_brand_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,13 +50,12 @@ def streaming_brand_ratings(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out = out_dir or job_dir(spark, "streaming_brand_ratings", data_dir)
     brands = _catalogue_snapshot(spark, data_dir, out, ["asin", "brand"]).filter(F.col("brand") != F.lit(NO_BRAND))
-    table = MergeOnReadTable(spark, f"{out}/products", ["asin"], [])
     sums = table_stream(spark, data_dir, "reviews").groupBy("asin").agg(
         F.count(F.lit(1)).alias("reviews_count_product"), F.sum("overall").alias("overall_sum")
     )
-    writer = sums.writeStream.outputMode("update").foreachBatch(append_batches(table))
+    writer = sums.writeStream.outputMode("update").foreachBatch(into_batches(f"{out}/products"))
     run_available(writer, f"{out}/checkpoint", "brand_ratings")
-    per_brand = table.read().join(brands, "asin").groupBy("brand").agg(
+    per_brand = stored.current_rows(spark, f"{out}/products", ["asin"]).join(brands, "asin").groupBy("brand").agg(
         F.sum("reviews_count_product").alias("reviews_count_brand"), F.sum("overall_sum").alias("overall_sum")
     )
     return per_brand.select(
@@ -87,10 +82,9 @@ def streaming_complaint_feed(spark: SparkSession, data_dir: str, out_dir: str |
 def streaming_review_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge streamed review rows into the review table, the newest version per reviewer and product winning."""
     out = out_dir or job_dir(spark, "streaming_review_upsert", data_dir)
-    table = review_table(spark, f"{out}/reviews")
-    writer = table_stream(spark, data_dir, "reviews").writeStream.foreachBatch(append_batches(table, versions.latest_reviews))
+    writer = table_stream(spark, data_dir, "reviews").writeStream.foreachBatch(into_batches(f"{out}/reviews", versions.latest_reviews))
     run_available(writer, f"{out}/checkpoint", "review_upsert")
-    return table.read().select(*[f.name for f in schemas.REVIEWS.fields])
+    return current_reviews(spark, f"{out}/reviews")
 
 
 def streaming_catalogue_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +118,6 @@ WATERMARK_DELAY = "60 days"
 def streaming_windowed_review_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Review counts per product in 30-day event-time windows; rows later than the watermark are dropped."""
     out = out_dir or job_dir(spark, "streaming_windowed_review_counts", data_dir)
-    table = MergeOnReadTable(spark, f"{out}/windows", ["window_start", "asin"], [])
     events = table_stream(spark, data_dir, "reviews").select(
         "asin", F.timestamp_seconds("unixReviewTime").alias("review_time")
     )
@@ -134,9 +127,9 @@ def streaming_windowed_review_counts(spark: SparkSession, data_dir: str, out_dir
         .agg(F.count(F.lit(1)).alias("reviews_count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "asin", "reviews_count")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(append_batches(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(into_batches(f"{out}/windows"))
     run_available(writer, f"{out}/checkpoint", "windowed_review_counts")
-    return table.read()
+    return stored.current_rows(spark, f"{out}/windows", ["window_start", "asin"])
 
 
 # Oracle SQL (DuckDB dialect): the final tables equal these batch queries.

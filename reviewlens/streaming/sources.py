@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewlens import schemas
 from reviewlens.sources import tables
+from reviewlens.sources.stored import write_batch
+
+# What one micro-batch reads at most. A backlog runs in several batches, so a stop costs no more than one of them.
+BATCH_BYTES = 200_000_000_000
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -18,12 +22,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A file stream over a stored table: its folder of Parquet files, or its single file."""
     path = tables.table_path(data_dir, name)
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
@@ -37,22 +39,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
-# Micro-batches between compactions of a merge-on-read result table.
-COMPACT_EVERY = 50
-
-
-def append_batches(table, prepare: Callable[[DataFrame], DataFrame] | None = None, compact_every: int | None = None):
-    """A foreachBatch function appending each micro-batch to a merge-on-read table.
+def into_batches(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """A foreachBatch function that adds each micro-batch to a table in batches.
 
-    A batch replayed after a restart carries the same id and is appended once.
-    Every ``compact_every`` batches the log is folded into a new base, so a
-    long-running stream's reads stay bounded by the table, not its history.
+    A batch replayed after a restart carries the same id and is written once.
     """
-    every = COMPACT_EVERY if compact_every is None else compact_every
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.append(prepare(batch) if prepare else batch, batch_id)
-        if every and (batch_id + 1) % every == 0:
-            table.compact()
+        write_batch(prepare(batch) if prepare else batch, path, batch_id)
 
     return apply

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens import schemas
 from reviewlens.operators import versions
 from reviewlens.plans import delivery
-from reviewlens.sources import literals
+from reviewlens.sources import literals, stored
 
 # Made-up delivery lines covering the literal forms and corrupt shapes.
 ODD_LINES = [
@@ -119,18 +119,14 @@ def test_orphans_resolved_are_orphans_with_records(spark, sf_dir, name):
     assert got == (reviewed - meta) & delivered
 
 
-def test_merge_on_read_table_compacts_and_keeps_latest(spark, tmp_path):
-    from reviewlens.sources.stored import MergeOnReadTable
-
-    table = MergeOnReadTable(spark, str(tmp_path / "t"), ["k"], ["t"])
-    schema = "k string, t long, v string"
-    table.append(spark.createDataFrame([("a", 1, "a1"), ("b", 5, "b5")], schema), 0)
-    table.append(spark.createDataFrame([("a", 3, "a3"), ("b", 2, "b2")], schema), 1)
-    table.append(spark.createDataFrame([("a", 9, "ignored")], schema), 1)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "a3"), ("b", 5, "b5")]
-    table.compact()
-    table.append(spark.createDataFrame([("c", 0, "c0"), ("a", 2, "a2")], schema), 2)
-    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 0, "c0")]
-    table.compact()
-    assert table.batches() == [0, 1, 2]
-    assert sorted(map(tuple, table.read().collect())) == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 0, "c0")]
+def test_table_in_batches_keeps_latest_and_takes_a_batch_once(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k string, t long, v string"
+    add = lambda rows, batch_id: stored.write_batch(spark.createDataFrame(rows, schema), path, batch_id)
+    rows = lambda order: sorted(map(tuple, stored.current_rows(spark, path, ["k"], order).collect()))
+    add([("a", 1, "a1"), ("b", 5, "b5")], 0)
+    add([("a", 3, "a3"), ("b", 2, "b2")], 1)
+    add([("a", 9, "ignored")], 1)
+    assert rows(["t"]) == [("a", 3, "a3"), ("b", 5, "b5")]
+    add([("c", 0, "c0"), ("a", 2, "a2"), ("b", 5, "later")], 10)
+    assert rows(["t"]) == [("a", 3, "a3"), ("b", 5, "later"), ("c", 0, "c0")]
+    assert rows(None) == [("a", 2, "a2"), ("b", 5, "later"), ("c", 0, "c0")]

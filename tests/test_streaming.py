@@ -107,14 +107,14 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     assert ("P1", 2) in got and ("P1", 3) not in got
 
 
-def test_counts_with_compaction_after_every_batch(spark, sf_dir, arriving, tmp_path, monkeypatch):
+def test_backlog_runs_in_several_batches(spark, sf_dir, arriving, tmp_path, monkeypatch):
     from reviewlens.streaming import sources
 
-    monkeypatch.setattr(sources, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
     folder, deliver = arriving
     out = str(tmp_path / "counts")
-    jobs.streaming_product_review_counts(spark, folder, out)
     deliver(1)
     final = jobs.streaming_product_review_counts(spark, folder, out)
+    assert len(list((tmp_path / "counts" / "counts").glob("batch=*"))) >= 2
     expected = spark.read.parquet(f"{sf_dir}/reviews.parquet").groupBy("asin").count()
     assert _sorted(final.select("asin", "reviews_count_product")) == _sorted(expected)
