@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from reviewlens.operators.parallel import spread
 from reviewlens.session import ship_package
 
 CLASSES = 48  # of words, by their endings; the last one is the end of a text
+GROUPS = 16  # within a class: its most frequent words, each alone, and last all others together
 BUCKETS = 1 << 14  # hashed contexts of each kind
 KINDS = 3  # the word before, the two words before, and the one before the last (a skip)
 PARTS, ROUNDS = 6, 3  # tasks that learn side by side, at least, and how often their weights are brought together
@@ -55,55 +57,107 @@ def read_tokens(texts: list[str]) -> Tokens:
     return Tokens(keys, classes, contexts, offsets)
 
 
+def _row_sums(values: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``order[starts[i]:starts[i + 1]]`` of ``values``; most of these runs are short."""
+    sizes = np.diff(starts, append=len(order))
+    sums = values[order[starts]]
+    for k in range(1, 8):
+        more = np.flatnonzero((sizes > k) & (sizes <= 8))
+        sums[more] += values[order[starts[more] + k]]
+    for i in np.flatnonzero(sizes > 8):
+        sums[i] = values[order[starts[i] : starts[i] + sizes[i]]].sum(0)
+    return sums
+
+
 class ClassModel:
-    """P(class | context): a softmax over the summed weight rows of the context's features."""
+    """P(class | context) and P(group | class, context): softmaxes over the summed weight rows of the context's features.
+
+    A weight row has a column for each class, then one for each group. Behind the rows of contexts, each class has a row
+    that only weighs groups, and the last row is for every token.
+    """
+
+    def __init__(self, head: pd.DataFrame):
+        """``head`` has ``key`` and ``class`` of frequent words, the most frequent first."""
+        rank = head.groupby("class").cumcount().to_numpy()
+        own = rank < GROUPS - 1
+        keys, classes, rank = head["key"].to_numpy(np.int64)[own], head["class"].to_numpy(np.int64)[own], rank[own]
+        order = np.argsort(keys)
+        self.alone, self.places = keys[order], rank[order]
+        self.weights = np.zeros((KINDS * BUCKETS + CLASSES + 1, CLASSES + GROUPS), np.float32)
+        of_class = self.weights[KINDS * BUCKETS : -1, CLASSES:]
+        of_class[:, :-1] = -1e4  # groups without a word have no probability
+        of_class[classes, rank] = 0
+        if (classes == CLASSES - 1).any():
+            of_class[-1, -1] = -1e4  # the end of a text is alone in its class
 
-    def __init__(self):
-        self.weights = np.zeros((KINDS * BUCKETS + 1, CLASSES), np.float32)  # the last row is for every token
+    def groups(self, keys: np.ndarray) -> np.ndarray:
+        """The group of each word within its class."""
+        place = np.searchsorted(self.alone, keys.view(np.int64))
+        there = np.append(self.alone, 0)[place] == keys.view(np.int64)
+        return np.where(there & (place < len(self.alone)), np.append(self.places, 0)[place], GROUPS - 1)
 
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
+    def probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Of all classes, then of all groups within the given class."""
         w = self.weights
-        logits = w[contexts[:, 0]] + w[contexts[:, 1]] + w[contexts[:, 2]] + w[-1]
-        logits -= logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        shares = w[contexts[:, 0]] + w[contexts[:, 1]] + w[contexts[:, 2]] + w[KINDS * BUCKETS + classes] + w[-1]
+        for part in (shares[:, :CLASSES], shares[:, CLASSES:]):
+            part -= part.max(1, keepdims=True)
+            np.exp(part, out=part)
+            part /= part.sum(1, keepdims=True)
+        return shares
+
+    def log_likelihoods(self, tokens: Tokens, groups: np.ndarray) -> np.ndarray:
+        """Of each token's class and group, given its context."""
+        found = np.empty(len(groups))
+        for at in range(0, len(found), 8192):
+            some = slice(at, at + 8192)
+            shares, row = self.probabilities(tokens.contexts[some], tokens.classes[some]), np.arange(len(found[some]))
+            both = np.stack([shares[row, tokens.classes[some]], shares[row, CLASSES + groups[some]]])
+            found[some] = np.log(np.maximum(both, 1e-30), dtype=np.float64).sum(0)
+        return found
 
     def learn(self, tokens: Tokens, used: np.ndarray, seed: int) -> None:
         """One pass of gradient steps, each weight row with a rate that falls as it is ``used``."""
-        order = np.random.default_rng(seed).permutation(len(tokens.keys))
+        order, groups = np.random.default_rng(seed).permutation(len(tokens.keys)), self.groups(tokens.keys)
         for at in range(0, len(order), TOKENS):
             chosen = order[at : at + TOKENS]
-            contexts = tokens.contexts[chosen]
-            error = -np.exp(self.log_probabilities(contexts))
-            error[np.arange(len(chosen)), tokens.classes[chosen]] += 1
-            rows = contexts.T.ravel()
+            classes, row = tokens.classes[chosen], np.arange(len(chosen))
+            error = -self.probabilities(tokens.contexts[chosen], classes)
+            error[row, classes] += 1
+            error[row, CLASSES + groups[chosen]] += 1
+            rows = tokens.contexts[chosen].T.ravel()
             by_row = np.argsort(rows, kind="stable")
             rows = rows[by_row]
             starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            found = np.append(rows[starts], len(self.weights) - 1)
-            sums = np.concatenate([np.add.reduceat(error[by_row % len(chosen)], starts), error.sum(0, keepdims=True)])
+            by_class = np.eye(CLASSES, dtype=np.float32)[classes].T @ error
+            by_class[:, :CLASSES] = 0
+            found = np.append(rows[starts], np.arange(KINDS * BUCKETS, len(self.weights)))
+            sums = np.concatenate([_row_sums(error, by_row % len(chosen), starts), by_class, error.sum(0, keepdims=True)])
             used[found] += (sums * sums).mean(1)
-            self.weights[found] += 0.3 * sums / np.sqrt(used[found])[:, None] - 1e-4 * self.weights[found]
+            sums *= (0.3 / np.sqrt(used[found]))[:, None]
+            sums += self.weights[found] * np.float32(1 - 1e-4)
+            self.weights[found] = sums
 
 
-def fit_classes(texts: DataFrame, n_tokens: int) -> ClassModel:
-    """Train the class model side by side on parts of ``texts`` (``id`` and ``text``).
+def fit_classes(texts: DataFrame, n_tokens: int, head: pd.DataFrame) -> ClassModel:
+    """Train the class model side by side on parts of ``texts`` (``id`` and ``text``), with the frequent words of ``head``.
 
     Each round learns from its share of the rows, chosen by a hash of their ids, so that every row is learned once. It
     starts from the mean of what the tasks of the round before changed.
     """
-    model, parts = ClassModel(), spread(texts).coalesce(max(PARTS, -(-n_tokens // PART_TOKENS)))
-    columns = [f"c{k}" for k in range(CLASSES)]
+    model, parts = ClassModel(head), spread(texts).coalesce(max(PARTS, -(-n_tokens // PART_TOKENS)))
+    columns = [f"c{k}" for k in range(CLASSES + GROUPS)]
     for turn in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast(model.weights)
+        shared = texts.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, used = ClassModel(), np.full(len(shared.value), 1e-3, np.float32)
-            own.weights = shared.value.copy()
+            own = copy(shared.value)
+            own.weights, used = own.weights.copy(), np.full(len(own.weights), 1e-3, np.float32)
             for batch in batches:
                 held = batch["text"].tolist()
                 for part in batches_of(held, 2_000_000):
                     own.learn(read_tokens(held[part]), used, turn)
-            change = own.weights - shared.value
+            change = own.weights - shared.value.weights
             rows = np.flatnonzero(np.abs(change).max(1) > 0)
             for at in range(0, len(rows), 10_000):
                 some = rows[at : at + 10_000]
@@ -121,6 +175,21 @@ def fit_classes(texts: DataFrame, n_tokens: int) -> ClassModel:
     return model
 
 
+def group_mass(sums: dict[int, tuple[int, int]], head: pd.DataFrame, model: ClassModel) -> np.ndarray:
+    """The counts of each class's groups, each word's raised by a half, and one more half for words never seen.
+
+    ``sums`` has the tokens and distinct words of each class.
+    """
+    mass = np.full((CLASSES, GROUPS), 0.5)
+    mass[list(sums), -1] += [n + 0.5 * v for n, v in sums.values()]
+    keys, classes, n = head["key"].to_numpy(np.int64), head["class"].to_numpy(np.int64), head["n"].to_numpy() + 0.5
+    groups = model.groups(keys)
+    alone = groups < GROUPS - 1
+    np.subtract.at(mass[:, -1], classes[alone], n[alone])
+    mass[classes[alone], groups[alone]] = n[alone]
+    return mass
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         tokens = read_tokens(batch["text"].tolist())
@@ -132,7 +201,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """log10 probability of every text under a unigram base and under the class model.
 
     Tokens are what stands between ASCII white space, A-Z in lower case, and one end for each text. Counts come from all
-    rows that fulfil ``train``. A word's probability is that of its class in its context times its share of the class's
+    rows that fulfil ``train``. A word's probability is that of its class in its context, times that of its group
+    in this class and context. The frequent words of a class are groups of their own; the others share one by their
     counts, each raised by a half, with one more half for words never seen. The class model learns from the same rows.
 
     Returns one row per input row: the id column, ``held_out`` (not in training), ``n_tokens``, ``n_known`` (tokens
@@ -148,10 +218,11 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     sums = {r["class"]: (r["n"], r["v"]) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     total, distinct = sum(n for n, _ in sums.values()), sum(v for _, v in sums.values())
     base = np.log10(total + 0.5 * (distinct + 1))
-    mass = np.log10([sum(w * x for w, x in zip((1, 0.5), sums.get(c, (0, 0)))) + 0.5 * (c < CLASSES - 1 or c not in sums) for c in range(CLASSES)])
-    head = counts.orderBy(F.desc("n"), "key").limit(HEAD).select("key", "n").toPandas().sort_values("key")
-    model = fit_classes(trained.select("id", "text"), int(total))
-    shared = spark.sparkContext.broadcast((model, mass, head["key"].to_numpy(np.int64), np.log10(head["n"].to_numpy(np.float64) + 0.5)))
+    head = counts.orderBy(F.desc("n"), "key").limit(HEAD).toPandas()
+    model = fit_classes(trained.select("id", "text"), int(total), head)
+    mass = group_mass(sums, head, model)
+    head = head.sort_values("key")
+    shared = spark.sparkContext.broadcast((model, np.log10(mass), head["key"].to_numpy(np.int64), np.log10(head["n"].to_numpy(np.float64) + 0.5)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, mass, known, weights = shared.value
@@ -161,10 +232,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
             for part in batches_of(texts, 1_000_000):
                 tokens = read_tokens(texts[part])
                 keys, starts = tokens.keys.view(np.int64), tokens.offsets[:-1]
-                logs = np.concatenate([
-                    model.log_probabilities(tokens.contexts[at : at + 8192])[np.arange(min(8192, len(keys) - at)), tokens.classes[at : at + 8192]]
-                    for at in range(0, len(keys), 8192)
-                ])
+                groups = model.groups(tokens.keys)
+                logs = model.log_likelihoods(tokens, groups)
                 place = np.searchsorted(known, keys)
                 there = np.append(known, 0)[place] == keys if len(known) else np.zeros(len(keys), bool)
                 weight = np.where(there, np.append(weights, 0)[place], 0)
@@ -172,7 +241,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 out["n_tokens"] = np.diff(tokens.offsets)
                 out["n_head"] = np.add.reduceat(there.astype(np.int64), starts)
                 out["weight"] = np.add.reduceat(weight, starts)
-                out["context"] = np.add.reduceat(logs / np.log(10) - mass[tokens.classes], starts)
+                out["context"] = np.add.reduceat(logs / np.log(10) - mass[tokens.classes, groups], starts)
                 out["rest"] = [keys[a:b][~there[a:b]] for a, b in zip(tokens.offsets[:-1], tokens.offsets[1:])]
                 row += len(starts)
                 yield out
