@@ -72,8 +72,8 @@ def page_languages(
 ) -> DataFrame:
     """The most probable language of each page, given all evidence.
 
-    The text's likelihood comes from trigrams counted in labelled ``docs`` (``rows_per_language`` of each language,
-    chosen by a hash of the text). Every page then counts towards its host, its address suffix and its declared
+    The text's likelihood comes from trigrams counted in labelled ``docs`` (about ``rows_per_language`` different
+    ones of each language, chosen by a hash of the text). Every page then counts towards its host, its address suffix and its declared
     language by what its text says. A host's prior is smoothed towards its suffix's, and that towards the prior of all
     pages. The posterior is likelihood times host prior times the chance of that declaration in pages of the language.
 
@@ -83,11 +83,12 @@ def page_languages(
     """
     ship_package(pages.sparkSession)
     known = docs.where(F.col(lang_col).isNotNull()).select(text_of(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"), 0.02)  # copies have one hash, so they count and enter once
+    counts = {r["lang"]: max(r["n"], 1) for r in known.groupBy("lang").agg(texts.alias("n")).collect()}
     bound = F.lit(1.0)
     for language, n in counts.items():  # a share of each language that keeps the sample near its bound
         bound = F.when(F.col("lang") == language, F.lit(rows_per_language / n)).otherwise(bound)
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < bound * 1_000_000).toPandas()
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < bound * 1_000_000).dropDuplicates().toPandas()
     model = TrigramModel(sample["text"].tolist(), sample["lang"].tolist())
     languages = model.languages
     shared = pages.sparkSession.sparkContext.broadcast(model)
