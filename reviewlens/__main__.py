@@ -7,12 +7,16 @@ JOB is a job name from ``reviewlens.plans`` or ``reviewlens.streaming.jobs``
 written as Parquet to ``--out`` or printed (``--show`` rows, default 20).
 ``--set`` gives a job's further arguments, such as ``--set out_dir=/data/run1``
 to resume a run or name where a loader writes, or ``--set asin=B000000001``.
+For ``analyse_dataset``, DATA_DIR is the folder of exports, and ``--set`` names
+``dataset``, ``words_dir`` and ``out_dir``.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+from collections.abc import Callable
 
 from reviewlens.session import build_session
 
@@ -24,6 +28,7 @@ JOB_MODULES = [
     "reviewlens.plans.stats",
     "reviewlens.plans.segments",
     "reviewlens.plans.text",
+    "reviewlens.plans.datasets",
     "reviewlens.plans.delivery",
     "reviewlens.plans.recommend",
     "reviewlens.plans.tagging",
@@ -41,6 +46,16 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def job_arguments(job: Callable, pairs: list[str]) -> dict[str, str | int]:
+    """``NAME=VALUE`` pairs as arguments; only those that the job declares as whole numbers become numbers."""
+    declared = inspect.signature(job).parameters
+    options = dict(pair.split("=", 1) for pair in pairs)
+    unknown = options.keys() - declared.keys()
+    if unknown:
+        raise SystemExit(f"{job.__name__} has no argument {', '.join(sorted(unknown))}")
+    return {name: int(value) if str(declared[name].annotation).startswith("int") else value for name, value in options.items()}
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job, print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m reviewlens", description="Run one review-analytics job.")
@@ -51,9 +66,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the environment's")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a further argument of the job; may be repeated")
     args = parser.parse_args(argv)
-    options = dict(pair.split("=", 1) for pair in args.set)
-    spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.data_dir, **{k: int(v) if v.isdecimal() and k != "asin" else v for k, v in options.items()})
+    job = find_job(args.job)
+    arguments = job_arguments(job, args.set)
+    result = job(build_session(args.master), args.data_dir, **arguments)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
