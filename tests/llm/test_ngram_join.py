@@ -51,6 +51,19 @@ def test_join_finds_what_all_pairs_give(spark, texts, monkeypatch, words, rare):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == joined(texts, words) and len(rows) == len(texts)
 
 
+@pytest.mark.parametrize(("words", "similarity", "block"), [(5, 80, 2_000_000), (5, 80, 500), (2, 50, 2_000_000)])
+def test_all_links_between_different_texts_count(spark, texts, monkeypatch, words, similarity, block):
+    monkeypatch.setattr(ngram_join, "RARE", 2)
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+    texts = [*texts, *(f"{a} {b}" for a in ("and so", "and so on", "so on and so") for b in ("", "forth", "on"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows = ngram_join.similar_documents(docs, words=words, similarity=similarity).collect()
+    sets = {frozenset(shingles(t, words)) for t in texts} - {frozenset()}
+    degree = {a: sum(100 * len(a & b) >= similarity * len(a | b) for b in sets) - 1 for a in sets}
+    assert {r.doc_id: r.n_links for r in rows} == {i: degree.get(frozenset(shingles(t, words)), 0) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == joined(texts, words, similarity)
+
+
 def test_similar_sets_share_a_combination():
     rng = np.random.default_rng(3)
     for n in [*range(4, 40), 100, 300]:
