@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 
 from reviewlens import schemas
-from reviewlens.operators import text_mining
+from reviewlens.operators import context_tagger, text_mining
 from reviewlens.plans import tagging, text
 from reviewlens.sources import tables
 
@@ -44,3 +44,10 @@ def test_tokens_of_products_and_reviews_are_tagged_in_place(spark, small_dir, tm
     counts = {r["source"]: r["count"] for r in tagged.groupBy("source").count().collect()}
     assert counts["review"] == wanted and counts["catalogue"] > 0
     assert tagged.select("tag").distinct().count() > 5 and tagged.where("tag is null").isEmpty()
+
+
+def test_features_look_at_each_distinct_word_once(monkeypatch):
+    seen, shape = [], context_tagger._shape
+    monkeypatch.setattr(context_tagger, "_shape", lambda w: seen.append(w) or shape(w))
+    features, _ = context_tagger._features([["the", "dog", "the"], [], ["dog"]] * 50, None)
+    assert len(features) == 200 and sorted(seen) == ["dog", "the"]
