@@ -12,10 +12,12 @@ from reviewlens.sources import stored, tables
 def recommend_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Up to ten catalogue products for each reviewer, linked from products they rated well and new to them.
 
-    The latest ratings are stored once: popularity, likes and the products already reviewed all come from them.
+    The latest ratings are stored once: popularity, likes and the products already reviewed all come from them. So are
+    the suggestions, which are measured before they are joined.
     """
     ratings = stored.write_parquet(recommend.latest_ratings(tables.reviews(spark, data_dir)), job_dir(spark, "latest_ratings", data_dir))
-    return recommend.recommend(ratings, tables.meta(spark, data_dir), k)
+    suggested = stored.write_parquet(recommend.suggestions(tables.meta(spark, data_dir), ratings), job_dir(spark, "suggestions", data_dir))
+    return recommend.recommend(ratings, suggested, k)
 
 
 # Oracle SQL (DuckDB dialect).
